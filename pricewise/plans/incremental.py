@@ -6,11 +6,12 @@ is every row whose ``loaded_at`` falls in one period, a calendar month by
 default), against the current catalog and elasticity, and upserts the
 resulting feature rows by ``sale_id``:
 
-- The feature table is partitioned by sale date.  A load touches the dates
-  of its sales (mostly recent ones; late rows reach back weeks).
-- For the touched dates only, the merged partition content is the existing
+- The feature table is partitioned by the month of the sale date.  A load
+  touches the months of its sales (mostly recent ones; late rows reach back
+  weeks).
+- For the touched months only, the merged partition content is the existing
   rows whose sale_id is not in the load plus the load's rows; dynamic
-  partition overwrite replaces just those dates.  The merged rows are
+  partition overwrite replaces just those months.  The merged rows are
   checkpointed to the shared checkpoint folder first, which cuts their lineage
   from the table being overwritten.
 - After a load is committed, its period is appended to a progress table.  A
@@ -64,24 +65,36 @@ def recorded_loads(spark: SparkSession, progress_path: str) -> set:
     return {r["load_start"] for r in spark.read.schema(PROGRESS_SCHEMA).parquet(progress_path).collect()}
 
 
+PARTITION = "sale_month"
+TABLE_SCHEMA = T.StructType(FEATURE_DATASET.fields + [T.StructField(PARTITION, T.DateType())])
+
+
+def _with_partition(rows: DataFrame) -> DataFrame:
+    return rows.select(
+        *FEATURE_DATASET.fieldNames(), F.trunc("date", "month").alias(PARTITION)
+    )
+
+
 def upsert_features(spark: SparkSession, table_path: str, rows: DataFrame) -> None:
-    """Replace, in the date partitions ``rows`` touches, every existing row of
+    """Replace, in the month partitions ``rows`` touches, every existing row of
     the sale ids in ``rows`` by ``rows``."""
+    rows = _with_partition(rows)
     if not table_written(spark, table_path):
-        rows.write.mode("overwrite").partitionBy("date").parquet(table_path)
+        rows.write.mode("overwrite").partitionBy(PARTITION).parquet(table_path)
         return
-    existing = spark.read.schema(FEATURE_DATASET).parquet(table_path)
-    touched = rows.select("date").distinct()
+    existing = spark.read.schema(TABLE_SCHEMA).parquet(table_path)
+    touched = rows.select(PARTITION).distinct()
     keys = rows.select("sale_id").distinct()
-    kept = existing.join(touched, existing["date"].eqNullSafe(touched["date"]), "left_semi").join(
-        keys, "sale_id", "left_anti"
-    )
-    merged = kept.select(*FEATURE_DATASET.fieldNames()).unionByName(rows.select(*FEATURE_DATASET.fieldNames()))
+    kept = existing.join(
+        touched, existing[PARTITION].eqNullSafe(touched[PARTITION]), "left_semi"
+    ).join(keys, "sale_id", "left_anti")
+    merged = kept.select(*TABLE_SCHEMA.fieldNames()).unionByName(rows)
+    # Cut the lineage from the table that is about to be overwritten.
     merged = merged.checkpoint(eager=True)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date")
+        .partitionBy(PARTITION)
         .parquet(table_path)
     )
 
@@ -118,4 +131,4 @@ def refresh_features(
 
 
 def read_features(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.schema(FEATURE_DATASET).parquet(table_path).select(*FEATURE_DATASET.fieldNames())
+    return spark.read.schema(TABLE_SCHEMA).parquet(table_path).select(*FEATURE_DATASET.fieldNames())
