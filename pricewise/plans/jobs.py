@@ -380,7 +380,7 @@ def score_transaction_stream(spark: SparkSession, root: str) -> DataFrame:
     live_dir = ws.stream("live_price_log")
     streams.run_scoring(
         spark, root, model, profile, global_ratio, live_dir,
-        ws.stream("scoring_rejects"), ws.checkpoint("score_transactions"),
+        ws.stream("scoring_rejects"), ws.checkpoint("score_transactions"), echo_rows=20,
     )
     return streams.read_live_log(spark, live_dir)
 

@@ -368,11 +368,11 @@ GROUP BY product_id, product_name, current_price, predicted_demand, recommended_
          avg_price_elasticity, inventory_risk, timestamp"""
 
 LATEST_LIVE_PRICE_PER_PRODUCT_SQL = """
-SELECT product_id, max(line_no) AS line_no, arg_max(product_name, line_no) AS product_name,
-       arg_max(current_price, line_no) AS current_price,
-       arg_max(predicted_demand, line_no) AS predicted_demand,
-       arg_max(recommended_price, line_no) AS recommended_price,
-       arg_max(timestamp, line_no) AS timestamp
+SELECT product_id, max(line_no) AS line_no, arg_max_null(product_name, line_no) AS product_name,
+       arg_max_null(current_price, line_no) AS current_price,
+       arg_max_null(predicted_demand, line_no) AS predicted_demand,
+       arg_max_null(recommended_price, line_no) AS recommended_price,
+       arg_max_null(timestamp, line_no) AS timestamp
 FROM live_price_log GROUP BY product_id"""
 
 LIVE_KPIS_STREAMING_SQL = """
