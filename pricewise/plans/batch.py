@@ -24,6 +24,7 @@ from pricewise.sources.tables import (
     path_exists,
     read_raw,
     read_table,
+    spread,
     table_written,
     write_csv,
     write_parquet,
@@ -55,7 +56,7 @@ def write_master(spark: SparkSession, root: str, ws: Workspace, clean: bool = Fa
     """Build the master table from the raw tables and replace the written one."""
     sales, catalog, elasticity = raw_inputs(spark, root)
     path = ws.table(MASTER_CLEANED if clean else MASTER)
-    write_parquet(build_master(sales, catalog, elasticity, clean=clean), path)
+    write_parquet(build_master(spread(sales), catalog, elasticity, clean=clean), path)
     return path
 
 
@@ -127,7 +128,7 @@ def demand_model(spark: SparkSession, root: str, inputs=demand.DEMAND_FEATURES,
 
 def price_rows(features: DataFrame, model) -> DataFrame:
     """Predicted demand and recommended price for every feature row."""
-    predicted = demand.predict_demand(features, model)
+    predicted = demand.predict_demand(spread(features), model)
     return recommended_price(predicted, demand="predicted_demand")
 
 

@@ -21,6 +21,7 @@ from pricewise.sources.tables import (
     read_or,
     read_raw,
     read_table,
+    spread,
     table_path,
     table_written,
     to_records,
@@ -260,6 +261,7 @@ def model_reload_check(spark: SparkSession, root: str) -> DataFrame:
     demand.save_model(fitted, path)
     reloaded = demand.load_model(path)
     _, test = batch.split_rows(batch.feature_table(spark, root, refresh=False))
+    test = spread(test)
     before = demand.predict_demand(test, fitted, "prediction_before")
     both = demand.predict_demand(before, reloaded, "prediction_after")
     return both.select("sale_id", "prediction_before", "prediction_after")
@@ -351,7 +353,7 @@ def decode_transaction_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def message_reject_summary(spark: SparkSession, root: str) -> DataFrame:
-    messages = read_raw(spark, root, "transaction_messages")
+    messages = spread(read_raw(spark, root, "transaction_messages"))
     return reject_summary(decode_messages(messages))
 
 
@@ -368,7 +370,7 @@ def _profile(spark: SparkSession, root: str) -> tuple[DataFrame, float | None]:
 
 def event_feature_enrichment(spark: SparkSession, root: str) -> DataFrame:
     profile, global_ratio = _profile(spark, root)
-    events = decode_messages(read_raw(spark, root, "transaction_messages")).where(F.col("status") == "ok")
+    events = decode_messages(spread(read_raw(spark, root, "transaction_messages"))).where(F.col("status") == "ok")
     return enrich_events(events, profile, global_ratio).select(*ENRICHED_COLUMNS)
 
 

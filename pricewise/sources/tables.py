@@ -132,6 +132,18 @@ def read_or(
     return read_table(spark, path, schema, fmt)
 
 
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Spread a DataFrame that arrives in fewer partitions than the cluster has
+    cores over that many partitions, ahead of CPU-heavy per-row work (JSON
+    decoding, tree scoring).  A small file may hold a single row group and so
+    scan as one task; a large table already arrives in many partitions and is
+    passed through untouched, without a shuffle."""
+    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def write_parquet(df: DataFrame, path: str) -> None:
     """Replace the table at ``path``."""
     df.write.mode("overwrite").parquet(path)
