@@ -304,10 +304,15 @@ FROM observed
 WHERE recommended_price IS NOT NULL AND cost_price IS NOT NULL AND recommended_price < cost_price"""
 
 SPLIT = """
+drawn AS (
+  SELECT *, CAST(('0x' || substr(md5(CAST(sale_id AS VARCHAR) || ':42'), 1, 8)) AS UBIGINT) AS draw
+  FROM features WHERE units_sold IS NOT NULL),
+cutoff AS (
+  SELECT draw AS t FROM drawn ORDER BY draw
+  LIMIT 1 OFFSET (SELECT CAST(ceil(0.2 * count(*)) AS BIGINT) - 1 FROM drawn)),
 split AS (
-  SELECT *, CASE WHEN CAST(('0x' || substr(md5(CAST(sale_id AS VARCHAR) || ':42'), 1, 8)) AS UBIGINT)
-                      / 4294967296.0::DOUBLE < 0.2 THEN 'test' ELSE 'train' END AS subset
-  FROM features WHERE units_sold IS NOT NULL)"""
+  SELECT * EXCLUDE (draw), CASE WHEN draw <= (SELECT t FROM cutoff) THEN 'test' ELSE 'train' END AS subset
+  FROM drawn)"""
 
 TRAIN_TEST_SPLIT_SQL = BASE + "," + SPLIT + "\nSELECT sale_id, subset FROM split"
 

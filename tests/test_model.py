@@ -83,3 +83,32 @@ def test_whole_units_truncate(spark):
 
     df = spark.createDataFrame([(12.9,), (-3.7,)], "x double")
     assert [r["predicted_units"] for r in demand.predict_units(df, Fixed()).collect()] == [12, -3]
+
+
+def test_split_takes_a_fifth_exactly_up_to_copies(features):
+    labelled = demand.labelled(features)
+    n = labelled.count()
+    n_test = demand.with_split(labelled).where("subset = 'test'").count()
+    assert n_test >= -(-n // 5) and n_test - n / 5 <= 0.005 * n / 5
+
+
+def test_priced_rows_keep_every_row_and_stay_in_factor_range(features):
+    from pricewise.plans.batch import price_rows
+
+    class Wide:
+        """A stand-in model whose demand crosses every tier."""
+
+        def transform(self, df):
+            return df.withColumn("predicted_demand", (F.col("sale_id") % 200).cast("double"))
+
+    priced = price_rows(features, Wide())
+    assert priced.count() == features.count()
+    bad = priced.where(
+        F.col("current_price").isNotNull()
+        & (F.col("current_price") > 0)
+        & (
+            (F.col("recommended_price") < F.col("current_price") * 0.855 - 0.005)
+            | (F.col("recommended_price") > F.col("current_price") * 1.2075 + 0.005)
+        )
+    )
+    assert bad.count() == 0
