@@ -348,7 +348,7 @@ def decode_transaction_messages(spark: SparkSession, root: str) -> DataFrame:
     """Decode the topic as a checkpointed stream; return every decoded message."""
     ws = workspace_for(spark, root)
     decoded_dir, rejects_dir = ws.stream("decoded_messages"), ws.stream("rejected_messages")
-    streams.run_decode(spark, root, decoded_dir, rejects_dir, ws.checkpoint("decode_messages"))
+    streams.run_decode(streams.message_stream(spark, root), decoded_dir, rejects_dir, ws.checkpoint("decode_messages"))
     return streams.read_batches(spark, decoded_dir, streams.DECODED_MESSAGE)
 
 
@@ -381,7 +381,7 @@ def score_transaction_stream(spark: SparkSession, root: str) -> DataFrame:
     profile, global_ratio = _profile(spark, root)
     live_dir = ws.stream("live_price_log")
     streams.run_scoring(
-        spark, root, model, profile, global_ratio, live_dir,
+        streams.message_stream(spark, root), model, profile, global_ratio, live_dir,
         ws.stream("scoring_rejects"), ws.checkpoint("score_transactions"), echo_rows=20,
     )
     return streams.read_live_log(spark, live_dir)

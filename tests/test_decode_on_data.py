@@ -91,7 +91,7 @@ def test_stream_scoring_equals_batch_scoring(spark, data_dir):
     live_dir = ws.stream("test_live_log")
     for _ in range(2):  # the second run is a restart with nothing new
         streams.run_scoring(
-            spark, root, FixedDemand(), profile, global_ratio, live_dir,
+            streams.message_stream(spark, root), FixedDemand(), profile, global_ratio, live_dir,
             ws.stream("test_rejects"), ws.checkpoint("test_scoring"),
         )
     streamed = streams.read_live_log(spark, live_dir)
