@@ -17,6 +17,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from pricewise import __version__
+
 WORK_DIR_SETTING = "pricewise.work.dir"
 
 _LOCAL_WORK_DIRS: dict[str, str] = {}
@@ -71,4 +73,4 @@ def workspace_for(spark: SparkSession, data_root: str) -> Workspace:
     norm = data_root.rstrip("/")
     tag = re.sub(r"[^A-Za-z0-9_.-]", "_", os.path.basename(norm)) or "data"
     digest = hashlib.sha1(norm.encode("utf-8")).hexdigest()[:10]
-    return Workspace(f"{shared_dir(spark)}/pricewise/{tag}-{digest}")
+    return Workspace(f"{shared_dir(spark)}/pricewise/v{__version__}/{tag}-{digest}")
