@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewise.operators import analysis, cleaning, forecasts, joins, reports
+from pricewise.operators import analysis, cleaning, forecasts, freshness, joins, reports
 from pricewise.operators import model as demand
 from pricewise.operators.features import build_features, build_master
 from pricewise.plans import batch, incremental, streams
@@ -399,6 +399,17 @@ def publish_sales_as_events(spark: SparkSession, root: str) -> DataFrame:
     return read_published(spark.read.text(path))
 
 
+def message_delivery_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Valid live messages by how long after their event time they reached the broker."""
+    messages = spread(read_raw(spark, root, "transaction_messages"))
+    return freshness.message_delivery_lag(decode_messages(messages))
+
+
+def late_sales_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Sales rows per load month, with how many arrived late and how far back they reach."""
+    return freshness.late_sales_loads(read_raw(spark, root, "sales_transactions"))
+
+
 def live_kpis_streaming(spark: SparkSession, root: str) -> DataFrame:
     ws = workspace_for(spark, root)
     out = ws.stream("live_kpis")

@@ -404,6 +404,13 @@ SELECT o.product_id, d.product_name, d.cost_price, d.base_price,
        CAST(month(o.time) AS INTEGER) AS month, o.time AS timestamp
 FROM obs o JOIN dim d ON d.product_id = o.product_id AND d.store_id = o.store_id"""
 
+LATE_SALES_LOADS_SQL = """
+SELECT date_trunc('month', CAST(loaded_at AS DATE)) AS load_month, count(*) AS rows_loaded,
+       count(*) FILTER (WHERE date_diff('day', CAST(substr(date, 1, 10) AS DATE), CAST(loaded_at AS DATE)) > 7) AS late_rows,
+       max(date_diff('day', CAST(substr(date, 1, 10) AS DATE), CAST(loaded_at AS DATE))) AS max_delay_days,
+       min(CAST(substr(date, 1, 10) AS DATE)) AS earliest_sale_date
+FROM sales_transactions GROUP BY ALL"""
+
 ORACLES: dict[str, str] = {
     "raw_table_row_counts": RAW_TABLE_ROW_COUNTS_SQL,
     "build_master_dataset": MASTER_DATASET_SQL,
@@ -437,5 +444,6 @@ ORACLES: dict[str, str] = {
     "latest_live_price_per_product": LATEST_LIVE_PRICE_PER_PRODUCT_SQL,
     "live_kpis_streaming": LIVE_KPIS_STREAMING_SQL,
     "publish_sales_as_events": PUBLISH_SALES_AS_EVENTS_SQL,
+    "late_sales_loads": LATE_SALES_LOADS_SQL,
 }
 ORACLES = {name: _expand_nan_null(sql) for name, sql in ORACLES.items()}

@@ -98,3 +98,19 @@ def test_stream_scoring_equals_batch_scoring(spark, data_dir):
     events = decode_messages(read_raw(spark, root, "transaction_messages")).where("status = 'ok'")
     batch = score_events(enrich_events(events, profile, global_ratio), FixedDemand()).select(*SCORED_COLUMNS)
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_delivery_lag_matches_python(spark, data_dir):
+    from pricewise.operators.freshness import LAG_CLASSES_HOURS, message_delivery_lag
+
+    messages = read_raw(spark, f"{data_dir}/sf0.01", "transaction_messages")
+    want = {}
+    for m in messages.collect():
+        cause, obj = classify(m["payload"])
+        if cause is not None:
+            continue
+        hours = (m["received_at"] - dt.datetime.fromisoformat(obj["timestamp"])).total_seconds() / 3600
+        label = "ahead" if hours < 0 else next((lab for bound, lab in LAG_CLASSES_HOURS if hours <= bound), "over_48h")
+        want[label] = want.get(label, 0) + 1
+    got = {r["lag_class"]: r["message_count"] for r in message_delivery_lag(decode_messages(messages)).collect()}
+    assert got == want
