@@ -405,7 +405,7 @@ SELECT o.product_id, d.product_name, d.cost_price, d.base_price,
 FROM obs o JOIN dim d ON d.product_id = o.product_id AND d.store_id = o.store_id"""
 
 LATE_SALES_LOADS_SQL = """
-SELECT date_trunc('month', CAST(loaded_at AS DATE)) AS load_month, count(*) AS rows_loaded,
+SELECT CAST(date_trunc('month', CAST(loaded_at AS DATE)) AS DATE) AS load_month, count(*) AS rows_loaded,
        count(*) FILTER (WHERE date_diff('day', CAST(substr(date, 1, 10) AS DATE), CAST(loaded_at AS DATE)) > 7) AS late_rows,
        max(date_diff('day', CAST(substr(date, 1, 10) AS DATE), CAST(loaded_at AS DATE))) AS max_delay_days,
        min(CAST(substr(date, 1, 10) AS DATE)) AS earliest_sale_date
