@@ -114,3 +114,40 @@ def test_delivery_lag_matches_python(spark, data_dir):
         want[label] = want.get(label, 0) + 1
     got = {r["lag_class"]: r["message_count"] for r in message_delivery_lag(decode_messages(messages)).collect()}
     assert got == want
+
+
+def test_reject_summary_matches_python(spark, data_dir):
+    from pricewise.streaming.messages import reject_summary
+
+    messages = read_raw(spark, f"{data_dir}/odd", "transaction_messages")
+    want = {}
+    for m in messages.collect():
+        cause, _ = classify(m["payload"])
+        if cause is not None:
+            n, first, last = want.get(cause, (0, m["received_at"], m["received_at"]))
+            want[cause] = (n + 1, min(first, m["received_at"]), max(last, m["received_at"]))
+    got = {r["cause"]: (r["message_count"], r["first_received_at"], r["last_received_at"]) for r in reject_summary(decode_messages(messages)).collect()}
+    assert got == want
+
+
+def test_enrichment_matches_python(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    profile, global_ratio = jobs._profile(spark, root)
+    ratios = {r["product_id"]: r["avg_inventory_ratio"] for r in profile.collect() if r["product_id"] is not None}
+    got = {(r["topic_partition"], r["message_offset"]): r for r in jobs.event_feature_enrichment(spark, root).collect()}
+    n_ok = 0
+    for m in read_raw(spark, root, "transaction_messages").collect():
+        cause, obj = classify(m["payload"])
+        if cause is not None:
+            assert (m["topic_partition"], m["message_offset"]) not in got
+            continue
+        n_ok += 1
+        row = got[(m["topic_partition"], m["message_offset"])]
+        cost = None if isinstance(obj["cost_price"], float) and math.isnan(obj["cost_price"]) else obj["cost_price"]
+        margin = None if cost is None else obj["current_price"] - cost
+        assert row["profit_margin"] == margin and row["profit_per_unit"] == margin
+        assert row["inventory_risk"] == int(obj["inventory_level"] < 20)
+        assert row["weekend"] == int(obj["day_of_week"] >= 5)
+        want_ratio = ratios[obj["product_id"]] if obj["product_id"] in ratios else global_ratio
+        assert row["inventory_ratio"] == want_ratio
+    assert n_ok == len(got)

@@ -129,3 +129,16 @@ def test_live_figures_and_empty_log(spark):
     assert (empty["message_count"], empty["avg_demand"], empty["avg_price"]) == (0, 0, 0.0)
     absent = live_figures(log.select("line_no")).first()
     assert (absent["avg_demand"], absent["avg_price"]) == (0, 0.0)
+
+
+def test_price_lookup_and_preview(spark):
+    from pricewise.operators.reports import preview, recommended_price_for
+
+    prices = spark.createDataFrame(
+        [(30, 1, "Tea", 2.0, 50.0, 2.1), (10, 1, "Tea", 2.0, 60.0, 1.8), (10, 1, "Tea", 2.0, 60.0, 1.8), (20, 2, "Jam", 3.0, 10.0, 2.7)],
+        "sale_id long, product_id long, product_name string, current_price double, predicted_demand double, recommended_price double",
+    )
+    requests = spark.createDataFrame([("1",), ("2",), ("-1",)], "product_id string")
+    got = {r["product_id"]: tuple(r)[1:] for r in recommended_price_for(prices, requests).collect()}
+    assert got == {1: ("Tea", 1.8, None), 2: ("Jam", 2.7, None), -1: (None, None, "product_id -1 not found")}
+    assert [r["sale_id"] for r in preview(prices, 3).collect()] == [10, 10, 20]
