@@ -80,7 +80,7 @@ def competitor_prices(sales: DataFrame, period: str = "week") -> DataFrame:
     rows = sales.select(
         "product_id",
         "store_id",
-        F.date_trunc(period, parse_sale_date("date").cast("timestamp")).cast("date").alias("period_start"),
+        F.trunc(parse_sale_date("date"), period).alias("period_start"),
         p.alias("__p"),
     ).where(F.col("__p").isNotNull() & (F.col("__p") > 0) & F.col("period_start").isNotNull())
     per_store = rows.groupBy("product_id", "period_start", "store_id").agg(
@@ -107,7 +107,7 @@ def adjust_to_competition(priced: DataFrame, competitors: DataFrame, band: float
     below ``competitor * (1 - band)`` raised to it, then rounded to cents.
     Rows without a competing price keep their recommendation.
     """
-    keyed = priced.withColumn("period_start", F.date_trunc(period, F.col("date").cast("timestamp")).cast("date"))
+    keyed = priced.withColumn("period_start", F.trunc(F.col("date"), period))
     comp = competitors.select(
         F.col("product_id").alias("__k_pid"),
         F.col("store_id").alias("__k_sid"),

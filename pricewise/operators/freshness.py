@@ -30,7 +30,8 @@ def message_delivery_lag(decoded: DataFrame) -> DataFrame:
     """Valid messages per delivery-lag class (broker time minus event time)
     with their count, share of valid messages and largest lag in hours."""
     ok = decoded.where(F.col("status") == "ok")
-    hours = (F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(F.col("timestamp").cast("timestamp"))) / F.lit(3.6e9)
+    # Both times are zoneless local times: difference them without a time zone.
+    hours = F.expr("timestampdiff(MICROSECOND, `timestamp`, received_at)") / F.lit(3.6e9)
     classed = ok.select(_lag_class(hours).alias("lag_class"), hours.alias("__h"))
     counts = classed.groupBy("lag_class").agg(
         F.count(F.lit(1)).alias("message_count"), F.max("__h").alias("max_lag_hours")
