@@ -73,3 +73,22 @@ def test_competitor_price_excludes_own_store(spark):
     )
     adj = {r["store_id"]: (r["adjusted_price"], r["adjustment"]) for r in analysis.adjust_to_competition(priced, analysis.competitor_prices(sales)).collect()}
     assert adj == {1: (13.65, "lowered"), 2: (10.0, "within_band"), 3: (9.5, "no_competitor")}
+
+
+def test_current_forecast_upsert_is_idempotent(spark, data_dir):
+    from pricewise.plans import jobs
+
+    root = f"{data_dir}/odd"
+    first = Counter(map(tuple, jobs.latest_demand_forecasts(spark, root).collect()))
+    second = Counter(map(tuple, jobs.latest_demand_forecasts(spark, root).collect()))
+    assert first == second and sum(first.values()) > 0
+
+
+def test_incremental_refresh_on_odd_rows(spark, data_dir):
+    root = f"{data_dir}/odd"
+    work = tempfile.mkdtemp(prefix="pricewise-incr-odd-")
+    table, progress = f"{work}/features", f"{work}/progress"
+    incremental.refresh_features(spark, root, table, progress, unit="year")
+    sales = read_raw(spark, root, "sales_transactions").dropDuplicates(["sale_id"])
+    full = build_features(sales, read_raw(spark, root, "product_catalog"), read_raw(spark, root, "price_elasticity"))
+    assert _rows(incremental.read_features(spark, table)) == _rows(full)
