@@ -23,6 +23,9 @@ TIMESTAMP_NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
+    # Keep leading and trailing spaces of text (the writer trims by default).
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": TIMESTAMP_NTZ_FORMAT,
     "dateFormat": "yyyy-MM-dd",
 }

@@ -112,3 +112,23 @@ def test_priced_rows_keep_every_row_and_stay_in_factor_range(features):
         )
     )
     assert bad.count() == 0
+
+
+def test_optimized_price_csv_round_trips_exactly(spark, features, data_dir):
+    from pricewise.plans.batch import price_rows, read_optimized_prices
+    from pricewise.sources.schemas import OPTIMIZED_PRICES
+    from pricewise.sources.tables import write_csv
+
+    class Fixed:
+        def transform(self, df):
+            return df.withColumn("predicted_demand", F.col("units_sold") * 1.37)
+
+    odd = build_features(
+        *(read_raw(spark, f"{data_dir}/odd", t) for t in ("sales_transactions", "product_catalog", "price_elasticity"))
+    )
+    priced = price_rows(odd, Fixed()).select(*OPTIMIZED_PRICES.fieldNames())
+    path = tempfile.mkdtemp(prefix="pricewise-csv-") + "/prices"
+    write_csv(priced, path)
+    back = read_optimized_prices(spark, path)
+    assert back.schema == OPTIMIZED_PRICES
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, priced.collect()), key=repr)
