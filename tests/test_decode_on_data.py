@@ -81,11 +81,12 @@ class FixedDemand:
         )
 
 
-def test_stream_scoring_equals_batch_scoring(spark, data_dir):
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_stream_scoring_equals_batch_scoring(spark, data_dir, scale):
     from pricewise.plans import streams
     from pricewise.sources.workspace import workspace_for
 
-    root = f"{data_dir}/sf0.001"
+    root = f"{data_dir}/{scale}"
     ws = workspace_for(spark, root)
     profile, global_ratio = jobs._profile(spark, root)
     live_dir = ws.stream("test_live_log")
