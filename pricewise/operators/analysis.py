@@ -52,8 +52,15 @@ def branch_summary(priced: DataFrame, demand: str = "units_sold", policy: PriceP
 
 
 def below_cost(priced: DataFrame) -> DataFrame:
-    """Priced rows whose recommendation is below the catalog cost price."""
-    hit = priced.where(
+    """Priced rows whose recommendation is below the catalog cost price.
+
+    The priced rows pass an observation point first (it counts them as the
+    ``priced_rows`` metric).  Filters are not pushed below it, so the filter
+    reads the rounded price column instead of repeating the whole price rule
+    inside its condition.
+    """
+    observed = priced.observe("priced_rows", F.count(F.lit(1)).alias("rows"))
+    hit = observed.where(
         F.col("recommended_price").isNotNull()
         & F.col("cost_price").isNotNull()
         & (F.col("recommended_price") < F.col("cost_price"))
