@@ -14,9 +14,9 @@ resulting feature rows by ``sale_id``:
   partition overwrite replaces just those months.  The merged rows are
   checkpointed to the shared checkpoint folder first, which cuts their lineage
   from the table being overwritten.
-- After a load is committed, its period is appended to a progress table.  A
-  restart skips recorded loads; a load interrupted before its progress
-  record is simply upserted again, which yields the same rows.
+- After an upsert is committed, the periods of its loads are appended to a
+  progress table.  A restart skips recorded loads; loads interrupted before
+  their progress record are simply upserted again, which yields the same rows.
 
 Copies of one sale_id are identical, so a re-sent sale replaces itself
 instead of adding rows, and all join copies of a sale stay together.
@@ -24,6 +24,8 @@ instead of adding rows, and all join copies of a sale stay together.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,10 +55,15 @@ def _load_periods(sales: DataFrame, unit: str) -> list:
     return [r["p"] for r in periods]
 
 
-def _next_start(spark: SparkSession, start, unit: str):
-    # SQL interval arithmetic keeps calendar months exact.
-    step = {"year": "1 YEAR", "quarter": "3 MONTHS", "month": "1 MONTH", "week": "7 DAYS", "day": "1 DAY"}[unit]
-    return spark.sql(f"SELECT CAST(? AS TIMESTAMP_NTZ) + INTERVAL {step} AS e", args=[start]).first()["e"]
+def _next_start(start: dt.datetime, unit: str) -> dt.datetime:
+    """Start of the period after the one starting at ``start``."""
+    if unit == "day":
+        return start + dt.timedelta(days=1)
+    if unit == "week":
+        return start + dt.timedelta(days=7)
+    months = {"month": 1, "quarter": 3, "year": 12}[unit]
+    index = start.year * 12 + (start.month - 1) + months
+    return start.replace(year=index // 12, month=index % 12 + 1)
 
 
 def recorded_loads(spark: SparkSession, progress_path: str) -> set:
@@ -78,7 +85,14 @@ def _with_partition(rows: DataFrame) -> DataFrame:
 def upsert_features(spark: SparkSession, table_path: str, rows: DataFrame) -> None:
     """Replace, in the month partitions ``rows`` touches, every existing row of
     the sale ids in ``rows`` by ``rows``."""
-    rows = _with_partition(rows)
+    rows = _with_partition(rows).persist()
+    try:
+        _merge_into(spark, table_path, rows)
+    finally:
+        rows.unpersist()
+
+
+def _merge_into(spark: SparkSession, table_path: str, rows: DataFrame) -> None:
     if not table_written(spark, table_path):
         rows.write.mode("overwrite").partitionBy(PARTITION).parquet(table_path)
         return
@@ -105,29 +119,36 @@ def refresh_features(
     table_path: str,
     progress_path: str,
     unit: str = "month",
+    loads_per_commit: int = 1,
     max_loads: int | None = None,
 ) -> int:
     """Process every unrecorded load into the feature table; return how many
-    loads were processed (stopping after ``max_loads`` if given)."""
+    loads were processed.
+
+    Pending loads are taken oldest first, ``loads_per_commit`` of them per
+    upsert (a catch-up after a long stop commits several loads at once; in
+    steady state each run finds one).  ``max_loads`` stops after that many.
+    """
     sales = read_raw(spark, root, "sales_transactions")
     catalog = read_raw(spark, root, "product_catalog")
     elasticity = read_raw(spark, root, "price_elasticity")
     done = recorded_loads(spark, progress_path)
-    processed = 0
-    for start in _load_periods(sales, unit):
-        if start in done:
-            continue
-        if max_loads is not None and processed >= max_loads:
-            break
-        end = _next_start(spark, start, unit)
-        load = sales.where((F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(end)))
+    pending = [p for p in _load_periods(sales, unit) if p not in done]
+    if max_loads is not None:
+        pending = pending[:max_loads]
+    for i in range(0, len(pending), max(1, loads_per_commit)):
+        group = pending[i:i + max(1, loads_per_commit)]
+        bounds = [(start, _next_start(start, unit)) for start in group]
+        in_group = None
+        for start, end in bounds:
+            cond = (F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(end))
+            in_group = cond if in_group is None else in_group | cond
         # Copies of a sale_id are identical: one per sale, then every join copy.
-        load = load.dropDuplicates(["sale_id"])
+        load = sales.where(in_group).dropDuplicates(["sale_id"])
         rows = build_features(load, catalog, elasticity).select(*FEATURE_DATASET.fieldNames())
         upsert_features(spark, table_path, rows)
-        spark.createDataFrame([(start, end)], PROGRESS_SCHEMA).write.mode("append").parquet(progress_path)
-        processed += 1
-    return processed
+        spark.createDataFrame(bounds, PROGRESS_SCHEMA).write.mode("append").parquet(progress_path)
+    return len(pending)
 
 
 def read_features(spark: SparkSession, table_path: str) -> DataFrame:

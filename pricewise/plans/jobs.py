@@ -109,7 +109,9 @@ def incremental_feature_refresh(spark: SparkSession, root: str) -> DataFrame:
     sales load and return it."""
     ws = workspace_for(spark, root)
     table = ws.table("feature_dataset_incremental")
-    incremental.refresh_features(spark, root, table, ws.table("feature_dataset_incremental_progress"), unit="quarter")
+    incremental.refresh_features(
+        spark, root, table, ws.table("feature_dataset_incremental_progress"), unit="month", loads_per_commit=12
+    )
     return incremental.read_features(spark, table)
 
 

@@ -23,7 +23,7 @@ def test_incremental_refresh_with_restart_equals_full_build(spark, data_dir):
     table, progress = f"{work}/features", f"{work}/progress"
     first = incremental.refresh_features(spark, root, table, progress, unit="quarter", max_loads=3)
     assert first == 3
-    rest = incremental.refresh_features(spark, root, table, progress, unit="quarter")
+    rest = incremental.refresh_features(spark, root, table, progress, unit="quarter", loads_per_commit=2)
     assert rest > 0
     assert incremental.refresh_features(spark, root, table, progress, unit="quarter") == 0
     sales = read_raw(spark, root, "sales_transactions").dropDuplicates(["sale_id"])
@@ -88,7 +88,7 @@ def test_incremental_refresh_on_odd_rows(spark, data_dir):
     root = f"{data_dir}/odd"
     work = tempfile.mkdtemp(prefix="pricewise-incr-odd-")
     table, progress = f"{work}/features", f"{work}/progress"
-    incremental.refresh_features(spark, root, table, progress, unit="year")
+    incremental.refresh_features(spark, root, table, progress, unit="month", loads_per_commit=12)
     sales = read_raw(spark, root, "sales_transactions").dropDuplicates(["sale_id"])
     full = build_features(sales, read_raw(spark, root, "product_catalog"), read_raw(spark, root, "price_elasticity"))
     assert _rows(incremental.read_features(spark, table)) == _rows(full)
