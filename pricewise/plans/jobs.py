@@ -8,6 +8,8 @@ outputs its step calls for to the workspace of that folder (see
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +34,8 @@ from pricewise.streaming.events import observations_to_events, read_published, s
 from pricewise.streaming.messages import decode_messages, publish_events, reject_summary
 from pricewise.streaming.scoring import ENRICHED_COLUMNS, enrich_events, inventory_ratio_profile
 
+LOG = logging.getLogger("pricewise")
+
 # ---------------------------------------------------------------- loading
 
 
@@ -61,14 +65,25 @@ def build_feature_dataset(spark: SparkSession, root: str) -> DataFrame:
     return batch.feature_table(spark, root, refresh=True)
 
 
+def _report_holdout(spark: SparkSession, report: DataFrame, path: str, model_name: str) -> DataFrame:
+    """Write the one-row holdout report, log it, and return the written table."""
+    write_parquet(report, path)
+    written = read_table(spark, path)
+    row = written.first()
+    LOG.info(
+        "%s: holdout MAE %.4f (training-mean baseline %.4f) on %d test rows, %d training rows",
+        model_name, row["mae"], row["baseline_mae"], row["n_test"], row["n_train"],
+    )
+    return written
+
+
 def train_demand_model(spark: SparkSession, root: str) -> DataFrame:
     """Fit the 11-input demand model on an 80/20 split of the feature table,
     save it, and return its holdout report."""
     ws = workspace_for(spark, root)
     features = batch.feature_table(spark, root, refresh=True)
     _, report = batch.train_and_save(spark, features, ws.model(batch.MODEL_FULL))
-    write_parquet(report, ws.table(batch.HOLDOUT))
-    return read_table(spark, ws.table(batch.HOLDOUT))
+    return _report_holdout(spark, report, ws.table(batch.HOLDOUT), batch.MODEL_FULL)
 
 
 def train_demand_model_without_leak(spark: SparkSession, root: str) -> DataFrame:
@@ -78,9 +93,7 @@ def train_demand_model_without_leak(spark: SparkSession, root: str) -> DataFrame
     _, report = batch.train_and_save(
         spark, features, ws.model(batch.MODEL_WITHOUT_LEAK), demand.DEMAND_FEATURES_WITHOUT_LEAK
     )
-    path = ws.table(batch.HOLDOUT + "_without_leak")
-    write_parquet(report, path)
-    return read_table(spark, path)
+    return _report_holdout(spark, report, ws.table(batch.HOLDOUT + "_without_leak"), batch.MODEL_WITHOUT_LEAK)
 
 
 def recommend_batch_prices(spark: SparkSession, root: str) -> DataFrame:
@@ -100,7 +113,7 @@ def end_to_end_batch_repricing(spark: SparkSession, root: str) -> DataFrame:
     features_path = batch.write_features(spark, ws, master_path)
     features = read_table(spark, features_path, FEATURE_DATASET)
     model, report = batch.train_and_save(spark, features, ws.model(batch.MODEL_FULL))
-    write_parquet(report, ws.table(batch.HOLDOUT))
+    _report_holdout(spark, report, ws.table(batch.HOLDOUT), batch.MODEL_FULL)
     return batch.read_optimized_prices(spark, batch.write_optimized_prices(spark, ws, model, features_path))
 
 
