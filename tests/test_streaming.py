@@ -142,3 +142,19 @@ def test_price_lookup_and_preview(spark):
     got = {r["product_id"]: tuple(r)[1:] for r in recommended_price_for(prices, requests).collect()}
     assert got == {1: ("Tea", 1.8, None), 2: ("Jam", 2.7, None), -1: (None, None, "product_id -1 not found")}
     assert [r["sale_id"] for r in preview(prices, 3).collect()] == [10, 10, 20]
+
+
+def test_live_kpis_stream_updates_as_lines_arrive(spark):
+    base = tempfile.mkdtemp(prefix="pricewise-kpis-")
+    root = os.path.join(base, "data")
+    log_dir = os.path.join(root, "live_price_log.parquet")
+    rows = [(i, 7, "a", 2.0, float(i), 1.0 + i / 10, -1.0, 0, "t") for i in range(1, 7)]
+    spark.createDataFrame(rows[:3], LIVE_PRICE_LOG).write.mode("append").parquet(log_dir)
+    out, ck = os.path.join(base, "out"), os.path.join(base, "ck")
+    streams.run_live_kpis(spark, root, out, ck)
+    first = spark.read.parquet(out).first()
+    assert (first["message_count"], first["avg_demand"]) == (3, 2)
+    spark.createDataFrame(rows[3:], LIVE_PRICE_LOG).write.mode("append").parquet(log_dir)
+    streams.run_live_kpis(spark, root, out, ck)
+    second = spark.read.parquet(out).first()
+    assert (second["message_count"], second["avg_demand"], second["avg_price"]) == (6, 3, 1.35)
