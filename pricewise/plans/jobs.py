@@ -372,7 +372,7 @@ def message_reject_summary(spark: SparkSession, root: str) -> DataFrame:
     return reject_summary(decode_messages(messages))
 
 
-def _profile(spark: SparkSession, root: str) -> tuple[DataFrame, float | None]:
+def stored_ratio_profile(spark: SparkSession, root: str) -> tuple[DataFrame, float | None]:
     """The written ratio profile (written first if there is none) and its global mean."""
     ws = workspace_for(spark, root)
     path = ws.table("inventory_ratio_profile")
@@ -384,7 +384,7 @@ def _profile(spark: SparkSession, root: str) -> tuple[DataFrame, float | None]:
 
 
 def event_feature_enrichment(spark: SparkSession, root: str) -> DataFrame:
-    profile, global_ratio = _profile(spark, root)
+    profile, global_ratio = stored_ratio_profile(spark, root)
     events = decode_messages(spread(read_raw(spark, root, "transaction_messages"))).where(F.col("status") == "ok")
     return enrich_events(events, profile, global_ratio).select(*ENRICHED_COLUMNS)
 
@@ -393,7 +393,7 @@ def score_transaction_stream(spark: SparkSession, root: str) -> DataFrame:
     """Score the topic as a checkpointed stream into the live log; return the log."""
     ws = workspace_for(spark, root)
     model = batch.demand_model(spark, root)
-    profile, global_ratio = _profile(spark, root)
+    profile, global_ratio = stored_ratio_profile(spark, root)
     live_dir = ws.stream("live_price_log")
     streams.run_scoring(
         streams.message_stream(spark, root), model, profile, global_ratio, live_dir,

@@ -88,7 +88,7 @@ def test_stream_scoring_equals_batch_scoring(spark, data_dir, scale):
 
     root = f"{data_dir}/{scale}"
     ws = workspace_for(spark, root)
-    profile, global_ratio = jobs._profile(spark, root)
+    profile, global_ratio = jobs.stored_ratio_profile(spark, root)
     live_dir = ws.stream("test_live_log")
     for _ in range(2):  # the second run is a restart with nothing new
         streams.run_scoring(
@@ -133,7 +133,7 @@ def test_reject_summary_matches_python(spark, data_dir):
 
 def test_enrichment_matches_python(spark, data_dir):
     root = f"{data_dir}/sf0.01"
-    profile, global_ratio = jobs._profile(spark, root)
+    profile, global_ratio = jobs.stored_ratio_profile(spark, root)
     ratios = {r["product_id"]: r["avg_inventory_ratio"] for r in profile.collect() if r["product_id"] is not None}
     got = {(r["topic_partition"], r["message_offset"]): r for r in jobs.event_feature_enrichment(spark, root).collect()}
     n_ok = 0
