@@ -16,6 +16,7 @@ NAN = float("nan")
 T0 = dt.datetime(2024, 1, 7, 3, 0, 0, 123456)
 
 
+# Every row below is made up for the tests, damaged values included.
 def sale(sale_id, date="2024-01-06", product_id=1, name="Tea", dept="Drinks", store=1, base=10.0,
          current=9.0, cost=5.0, inventory=30, units=60, revenue=540.0, profit=240.0):
     return (sale_id, date, product_id, name, dept, store, base, current, cost, inventory, units, revenue, profit, T0)

@@ -119,6 +119,7 @@ def test_decode_stream_restart_adds_no_duplicates(spark):
 
 
 def test_live_figures_and_empty_log(spark):
+    # Log lines made up for the test.
     log = spark.createDataFrame(
         [(1, 7, "a", 2.0, 10.9, 2.675, -1.0, 0, "t"), (2, 7, "a", 2.0, None, 1.0, -1.0, 0, "t"), (3, 8, "b", 2.0, 20.0, float("nan"), -1.0, 1, "t")],
         LIVE_PRICE_LOG,
