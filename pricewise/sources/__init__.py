@@ -5,8 +5,11 @@ from pricewise.sources.tables import (
     load_raw_tables,
     path_exists,
     read_or,
+    read_raw,
     read_table,
+    spread,
     table_path,
+    table_written,
     to_records,
     write_csv,
     write_parquet,
@@ -19,8 +22,11 @@ __all__ = [
     "load_raw_tables",
     "path_exists",
     "read_or",
+    "read_raw",
     "read_table",
+    "spread",
     "table_path",
+    "table_written",
     "to_records",
     "workspace_for",
     "write_csv",
