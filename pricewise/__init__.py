@@ -18,4 +18,4 @@ Subpackages:
   outputs and return a DataFrame.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
