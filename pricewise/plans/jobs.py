@@ -348,6 +348,11 @@ def price_preview(spark: SparkSession, root: str) -> DataFrame:
     return reports.preview(batch.optimized_prices(spark, root))
 
 
+def live_vs_batch_price_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Each live product's latest live recommendation against its batch one."""
+    return reports.live_vs_batch_gap(_live_log(spark, root), batch.optimized_prices(spark, root))
+
+
 def dedupe_live_price_log(spark: SparkSession, root: str) -> DataFrame:
     return reports.dedupe_log(_live_log(spark, root))
 

@@ -159,3 +159,19 @@ def test_live_kpis_stream_updates_as_lines_arrive(spark):
     streams.run_live_kpis(spark, root, out, ck)
     second = spark.read.parquet(out).first()
     assert (second["message_count"], second["avg_demand"], second["avg_price"]) == (6, 3, 1.35)
+
+
+def test_live_vs_batch_gap(spark):
+    from pricewise.operators.reports import live_vs_batch_gap
+
+    # Live lines and batch prices made up for the test.
+    live = spark.createDataFrame(
+        [(1, 7, "a", 2.0, 10.0, 2.2, -1.0, 0, "t"), (5, 7, "a", 2.0, 10.0, 2.4, -1.0, 0, "t"), (3, 9, "b", 5.0, 10.0, 5.5, -1.0, 0, "t")],
+        LIVE_PRICE_LOG,
+    )
+    prices = spark.createDataFrame(
+        [(20, 7, 2.0, 2.0), (10, 7, 2.0, 1.6)], "sale_id long, product_id long, current_price double, recommended_price double"
+    )
+    got = {r["product_id"]: (r["live_line_no"], r["live_recommended_price"], r["batch_recommended_price"], r["gap"]) for r in live_vs_batch_gap(live, prices).collect()}
+    assert got[7][:3] == (5, 2.4, 1.6) and abs(got[7][3] - 0.8) < 1e-12
+    assert got[9] == (3, 5.5, None, None)
