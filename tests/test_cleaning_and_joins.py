@@ -141,3 +141,12 @@ def test_product_dimension_defaults(spark, catalog, elasticity):
     dim = joins.product_dimension(catalog, elasticity).collect()
     by = sorted((r["product_id"], r["aisle"] or "", r["avg_price_elasticity"]) for r in dim)
     assert by == [(1, "A1", -2.5), (2, "", -1.0), (3, "A3", -1.0), (3, "A3", -0.5), (3, "A3b", -1.0), (3, "A3b", -0.5)]
+
+
+def test_key_conflicts_count_nan_rows_as_equal(spark):
+    catalog = spark.createDataFrame([], PRODUCT_CATALOG)
+    elasticity = spark.createDataFrame(
+        [(5, NAN, 3, None), (5, NAN, 3, None), (5, -1.0, 3, None), (6, None, 1, None)], PRICE_ELASTICITY
+    )
+    rows = {r["product_id"]: (r["row_count"], r["distinct_rows"]) for r in joins.join_key_conflicts(catalog, elasticity).collect()}
+    assert rows == {5: (3, 2)}
