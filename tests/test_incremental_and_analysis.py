@@ -92,3 +92,19 @@ def test_incremental_refresh_on_odd_rows(spark, data_dir):
     sales = read_raw(spark, root, "sales_transactions").dropDuplicates(["sale_id"])
     full = build_features(sales, read_raw(spark, root, "product_catalog"), read_raw(spark, root, "price_elasticity"))
     assert _rows(incremental.read_features(spark, table)) == _rows(full)
+
+
+def test_latest_stock_takes_the_latest_dated_row(spark):
+    # Sales rows made up for the test.
+    sales = spark.createDataFrame(
+        [
+            (1, "2025-01-05", 7, 1, 40),
+            (2, "2025-01-09 08:00:00", 7, 1, None),  # latest date, missing stock: stays missing
+            (3, None, 7, 1, 99),  # no date: ignored
+            (4, "2025-01-03", 8, 1, 10),
+            (6, "2025-01-03", 8, 1, 12),  # same date: the higher sale_id wins
+        ],
+        "sale_id long, date string, product_id long, store_id long, inventory_level long",
+    )
+    got = {r["product_id"]: r["inventory_level"] for r in forecasts.latest_stock(sales).collect()}
+    assert got == {7: None, 8: 12}
