@@ -175,3 +175,17 @@ def test_live_vs_batch_gap(spark):
     got = {r["product_id"]: (r["live_line_no"], r["live_recommended_price"], r["batch_recommended_price"], r["gap"]) for r in live_vs_batch_gap(live, prices).collect()}
     assert got[7][:3] == (5, 2.4, 1.6) and abs(got[7][3] - 0.8) < 1e-12
     assert got[9] == (3, 5.5, None, None)
+
+
+def test_sales_observations_round_discount_half_away_from_zero(spark):
+    from pricewise.sources.schemas import SALES_TRANSACTIONS
+    from pricewise.streaming.events import sales_observations
+
+    # Sales rows made up for the test.
+    def row(sale_id, base, current, date="2025-03-04", stock=9):
+        return (sale_id, date, 7, "Tea", "Drinks", 1, base, current, 1.0, stock, 1, 1.0, 1.0, dt.datetime(2025, 3, 5))
+
+    rows = [row(1, 10.0, 9.75), row(2, 10.0, 10.25), row(3, 10.0, None), row(4, 0.0, 1.0), row(5, 10.0, 9.0, date=None), row(6, 10.0, 9.0, stock=None), row(6, 10.0, 9.0, stock=None)]
+    got = sorted((r["discount_pct"], r["time"]) for r in sales_observations(spark.createDataFrame(rows, SALES_TRANSACTIONS)).collect())
+    noon = dt.datetime(2025, 3, 4, 12, 0)
+    assert got == [(-3.0, noon), (0.0, noon), (3.0, noon)]
