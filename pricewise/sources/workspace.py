@@ -1,9 +1,9 @@
 """Where jobs write their stage outputs, models and stream checkpoints.
 
 Outputs go under a shared folder that every executor can reach: the session
-setting ``pricewise.work.dir`` if given, else the cluster's
-``spark.checkpoint.dir``.  Only a local-mode session with neither set gets a
-fresh folder of its own.  Each data folder gets its own sub-folder, so jobs
+setting ``pricewise.work.dir`` if given, else ``spark.checkpoint.dir``, else the
+warehouse folder.  Spark's own checkpoints go there too unless the session has
+another place for them.  Each data folder gets its own sub-folder, so jobs
 over different inputs never overwrite each other.
 """
 
@@ -12,17 +12,13 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-import tempfile
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from pricewise import __version__
-
 WORK_DIR_SETTING = "pricewise.work.dir"
-
-_LOCAL_WORK_DIRS: dict[str, str] = {}
-
+#: Raised only when the layout or meaning of saved state changes, so that an upgrade resumes where it was.
+STATE_FORMAT = 1
 
 def _setting(spark: SparkSession, key: str) -> str | None:
     value = spark.conf.get(key, None)
@@ -33,20 +29,11 @@ def _setting(spark: SparkSession, key: str) -> str | None:
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints of this session."""
-    configured = _setting(spark, WORK_DIR_SETTING) or _setting(spark, "spark.checkpoint.dir")
-    if configured:
-        return configured.rstrip("/")
-    sc = spark.sparkContext
-    if not sc.master.startswith("local"):
-        raise RuntimeError(
-            "set spark.checkpoint.dir (or pricewise.work.dir) to a folder shared by all executors"
-        )
-    app = sc.applicationId
-    if app not in _LOCAL_WORK_DIRS:
-        _LOCAL_WORK_DIRS[app] = tempfile.mkdtemp(prefix="pricewise-")
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(os.path.join(_LOCAL_WORK_DIRS[app], "checkpoints"))
-    return _LOCAL_WORK_DIRS[app]
+    folder = _setting(spark, WORK_DIR_SETTING) or _setting(spark, "spark.checkpoint.dir")
+    folder = (folder or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(f"{folder}/checkpoints")
+    return folder
 
 
 @dataclass(frozen=True)
@@ -73,4 +60,4 @@ def workspace_for(spark: SparkSession, data_root: str) -> Workspace:
     norm = data_root.rstrip("/")
     tag = re.sub(r"[^A-Za-z0-9_.-]", "_", os.path.basename(norm)) or "data"
     digest = hashlib.sha1(norm.encode("utf-8")).hexdigest()[:10]
-    return Workspace(f"{shared_dir(spark)}/pricewise/v{__version__}/{tag}-{digest}")
+    return Workspace(f"{shared_dir(spark)}/pricewise/state-{STATE_FORMAT}/{tag}-{digest}")
