@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewise.llm import exact_dedup, packing, quality, toxicity
+from pricewise.llm import exact_dedup, near_dedup, packing, quality, toxicity
 from pricewise.llm.labelled import fold
 
 
@@ -55,3 +55,8 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """
     pieces = packing.pack(table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     return pieces.select("doc_id", "start", F.col("size").alias("length"), F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates of every document: three-word shingles, similarity of at least 0.85."""
+    return near_dedup.near_copies(table(spark, folder, "documents"), words=3, percent=85)
