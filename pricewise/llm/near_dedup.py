@@ -9,9 +9,11 @@ which only the one with the smallest id goes on.
   for one shingle. Two sketches agree in a share of coordinates close to the Jaccard similarity.
 - *Bands*: documents that agree on all ``ROWS`` coordinates of a band share a bucket.
   There are as many bands as leave a pair at the threshold unfound once in 100,000 times.
-- *Verification*: full shingle sets decide every link. Members are first compared with their
-  bucket's hub alone, which connects groups of copies in linear time. Then only
-  buckets that still hold members of different components compare those across components.
+- *Verification*: full shingle sets decide every link. Members of a bucket are first compared with
+  its hub alone, the member that shares most buckets, which connects groups of copies in linear time.
+- *Rest*: let x not be linked to the hub h, but to y. Then x and y have more in common than x and h, so they
+  share shingles outside h, at least as many as x lacks for a link with h. Only buckets that still hold several
+  components look for such pairs, by x's rarest shingles outside h. This finds every link left without pairing a group's members.
 
 Results are components, so links within one component need not all be tested.
 Shingles are compared as 64-bit hashes.
@@ -24,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewise.llm import textbytes
@@ -33,7 +35,6 @@ from pricewise.llm.scratch import Scratch
 
 ROWS = 5
 MISSED = 1e-5
-HUB_ROUNDS = 2
 
 
 def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -93,7 +94,10 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     same = ["n_shingles", "sum1", "sum2"]
     classes = scratch.save("classes", rows.where("doc_id is not null and n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("id"), F.min("bands").alias("bands")))
     member = classes.select("id", F.explode("bands").alias("bucket"))
-    full = scratch.save("buckets", member.join(member.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "bucket").select("id", "bucket"))
+    full = scratch.save("buckets", member.join(member.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "bucket"))
+    shared = full.groupBy("id").agg(F.sum("size").alias("shared"))
+    hubs = full.join(shared, "id").groupBy("bucket").agg(F.max(F.struct("shared", "id"))["id"].alias("hub"))
+    spokes = scratch.save("spokes", full.join(hubs, "bucket").select("hub", "id").distinct())
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,27 +106,35 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
                 lists = pa.ListArray.from_arrays(first.astype(np.int32), pa.array(sets.view(np.int64)))
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists], names=["id", "shingles"])
 
-    wanted = docs.select("doc_id", "text").join(full.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    wanted = docs.select("doc_id", "text").join(shared.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
     sets = scratch.save("sets", wanted.mapInArrow(sets_of, f"id {key}, shingles array<long>").dropDuplicates(["id"]))
 
-    def linked(pairs: DataFrame) -> DataFrame:
-        sized = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
-        common = F.size(F.array_intersect("of_a", "of_b"))
-        return sized.where(common * (100 + percent) >= (F.size("of_a") + F.size("of_b")) * percent).select("a", "b")
-
-    links, label = None, None
-    for turn in range(HUB_ROUNDS + 1):
-        here = full.withColumn("label", F.col("id")) if label is None else full.join(label.toDF("id", "label"), "id", "left").withColumn("label", F.coalesce("label", "id"))
-        split = here.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.min(F.struct(F.xxhash64("id", F.lit(turn)), "id")).alias("hub")).where("low != high")
-        here = here.join(split.select("bucket", F.col("hub.id").alias("hub")), "bucket")
-        if turn < HUB_ROUNDS:
-            pairs = here.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
-        else:
-            other = here.select("bucket", F.col("id").alias("b"), F.col("label").alias("other"))
-            pairs = here.join(other, "bucket").where("id < b and label != other").select(F.col("id").alias("a"), "b")
-        found = scratch.save(f"links-{turn}", linked(pairs.where("a != b").distinct()))
-        links = found if links is None else links.union(found)
-        label = components(links, scratch, f"components-{turn}")
+    def compared(pairs: DataFrame, a: str, b: str) -> DataFrame:
+        sized = pairs.join(sets.toDF(a, "of_a"), a).join(sets.toDF(b, "of_b"), b)
+        return sized.withColumns({"n_a": F.size("of_a"), "n": F.size("of_b"), "common": F.size(F.array_intersect("of_a", "of_b"))})
+
+    linked = F.col("common") * (100 + percent) >= (F.col("n_a") + F.col("n")) * percent
+    spokes = scratch.save("compared", compared(spokes, "hub", "id").select("hub", "id", "n", "common", linked.alias("linked")))
+    links = spokes.where("linked and id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b"))
+    label = components(links, scratch, "stars")
+
+    spokes = spokes.join(label.toDF("id", "label"), "id", "left").withColumn("label", F.coalesce("label", "id"))
+    mixed = spokes.groupBy("hub").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.min("n").alias("least")).where("low != high")
+    smallest = F.greatest("least", F.ceil(F.col("n") * percent / 100))  # set that x can be linked to
+    lacks = F.ceil((F.col("n") + smallest) * percent / (100 + percent)) - F.col("common")
+    rest = scratch.save("rest", spokes.join(mixed, "hub").select("hub", "id", "label", "linked", lacks.alias("lacks")))
+    outside = compared(rest, "hub", "id").select("hub", "id", "label", "linked", "lacks", F.explode(F.array_except("of_b", "of_a")).alias("shingle"))
+    outside = scratch.save("outside", outside)
+    rare = outside.join(outside.groupBy("hub", "shingle").agg(F.count("*").alias("seen")).where("seen > 1"), ["hub", "shingle"], "left")
+    own = Window.partitionBy("hub", "id")
+    rank = F.row_number().over(own.orderBy(F.coalesce("seen", F.lit(1)), "shingle"))
+    sought = rare.where("not linked").withColumns({"rank": rank, "all": F.count("*").over(own)}).where("rank <= all - lacks + 1 and seen > 1 and lacks > 0")
+    other = [F.col("id").alias("other"), F.col("label").alias("other_label")]
+    found = sought.join(outside.select("hub", "shingle", *other), ["hub", "shingle"]).where("label != other_label").select("id", "other")
+    close = rest.where("not linked and lacks <= 0").join(rest.select("hub", *other), "hub").where("label != other_label").select("id", "other")
+    pairs = found.union(close).select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+    more = scratch.save("links", compared(pairs, "a", "b").where(linked).select("a", "b"))
+    label = components(label.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more), scratch)
 
     of_class = classes.join(label.toDF("id", "component"), "id", "left").select(*same, F.coalesce("component", "id").alias("component_id"))
     out = rows.drop("bands").join(of_class, same, "left").withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")))

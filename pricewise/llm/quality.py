@@ -154,3 +154,15 @@ def quality_scores(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     key = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(score, f"doc_id {key}, score double, passages int, key_passage int")
+
+
+def keep_good(docs: DataFrame, model: QualityModel, least: float) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text scores at least ``least``."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in textbytes.slices(batch):
+                yield part.filter(pa.array(shared.value.forward(*encode(part.column("text")))["p"] >= least))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -8,11 +8,23 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewise.llm import exact_dedup, near_dedup, packing, quality, toxicity
+from pricewise.llm import byte_model, exact_dedup, mixing, near_dedup, packing, quality, toxicity, url_trust, vector_graph, word_rates
 from pricewise.llm.labelled import fold
+from pricewise.llm.scratch import Scratch
+
+#: Part of the mixture that each language gets within a form of text; others count as 1.
+MIX_WEIGHTS = {"lang": {"en": 6.0, "de": 1.5, "fr": 1.5, "es": 1.0}}
+
+URL_RULES = (
+    url_trust.Rule("allow", "com/"),
+    url_trust.Rule("block", "example.com/en/"),
+    url_trust.Rule("allow", "www.example.com/en/"),
+    url_trust.Rule("block", "net/es/"),
+    url_trust.Rule("block", "net/fr/"),
+)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -60,3 +72,36 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates of every document: three-word shingles, similarity of at least 0.85."""
     return near_dedup.near_copies(table(spark, folder, "documents"), words=3, percent=85)
+
+
+def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under the byte model and under word rates; fold 1 is never learned from."""
+    docs, scratch = table(spark, folder, "documents"), Scratch(spark)
+    training = docs.where(~F.coalesce(fold("doc_id") == 1, F.lit(False)))
+    scores = byte_model.text_scores(docs, byte_model.learn(training, scratch)).select("doc_id", "score")
+    return word_rates.base_scores(docs, training, scratch).join(scores, "doc_id").select(
+        "doc_id", (fold("doc_id") == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def mix_levels() -> dict[str, Column]:
+    """The mixture's tree: form of text by length, then language, then source."""
+    size = F.coalesce(F.length("text"), F.lit(0))
+    return {"form": F.when(size < 1_000, "note").when(size < 10_000, "article").otherwise("long read"), "lang": F.col("lang"), "source": F.col("source")}
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How often every document occurs in a mixture of the corpus's size with the target language weights."""
+    docs = table(spark, folder, "documents")
+    mixed = mixing.mix(docs, mix_levels(), MIX_WEIGHTS)
+    return mixed.select("doc_id", "lang", "source", mix_levels()["form"].alias("form"), mixing.word_count().alias("n_tokens"), "copies")
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of every page's url."""
+    return url_trust.judge(table(spark, folder, "pages"), URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and component of every embedding at a cosine of at least 0.95."""
+    return vector_graph.near_vectors(table(spark, folder, "embeddings"), 0.95)
