@@ -52,6 +52,12 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.9189385332046727 + 1 / (12 * y) - 1 / (360 * y**3) - np.log(shift)
 
 
+def _by_rows(function, counts: np.ndarray, rows: int = 1024) -> np.ndarray:
+    """``function`` of the counts' bit prefixes, a block of rows at a time to save memory."""
+    parts = [function(_heap(counts[i : i + rows])) for i in range(0, len(counts), rows)]
+    return np.concatenate(parts) if parts else np.zeros((0, 255))
+
+
 def _evidence(heap: np.ndarray) -> np.ndarray:
     """Log probability that the estimator gives to all bits counted at each of the 255 bit nodes."""
     a, b = heap[:, 2::2], heap[:, 3::2]
@@ -61,7 +67,7 @@ def _evidence(heap: np.ndarray) -> np.ndarray:
 def _ones(heap: np.ndarray) -> np.ndarray:
     """Estimated probability of a one at each bit node."""
     a, b = heap[:, 2::2], heap[:, 3::2]
-    return (b + 0.5) / (a + b + 1)
+    return ((b + 0.5) / (a + b + 1)).astype(np.float32)
 
 
 def _heap(counts: np.ndarray) -> np.ndarray:
@@ -73,6 +79,15 @@ def _heap(counts: np.ndarray) -> np.ndarray:
     return out
 
 
+def _byte_logs(one: np.ndarray) -> np.ndarray:
+    """Log10 probability of each byte from the probability of a one at each bit node."""
+    path = np.zeros((len(one), 512))
+    for i in range(1, 256):
+        path[:, 2 * i] = path[:, i] + np.log10(np.maximum(1 - one[:, i - 1], 1e-9))
+        path[:, 2 * i + 1] = path[:, i] + np.log10(np.maximum(one[:, i - 1], 1e-9))
+    return path[:, 256:]
+
+
 @dataclass
 class ContextTree:
     children: np.ndarray  # by node and preceding byte, -1 if that context has no node
@@ -111,8 +126,7 @@ def build_tree(depth: np.ndarray, gram: np.ndarray, count: np.ndarray) -> Contex
     own, rest, weighted = [None] * (DEPTH + 1), [None] * (DEPTH + 1), None
     for d in range(DEPTH, -1, -1):
         contexts, counts = levels[d]
-        heap = _heap(counts)
-        total = _evidence(heap)
+        total = _by_rows(_evidence, counts)
         own[d], rest[d] = np.ones(total.shape, np.float32), None
         if d < DEPTH and len(levels[d + 1][0]):
             longer = levels[d + 1][0]
@@ -120,30 +134,26 @@ def build_tree(depth: np.ndarray, gram: np.ndarray, count: np.ndarray) -> Contex
             children[starts[d] + parent, longer >> 8 * d] = starts[d + 1] + np.arange(len(longer))
             left = counts.copy()
             np.subtract.at(left, parent, levels[d + 1][1])
-            rest[d] = _heap(left)
-            split = _evidence(rest[d])
+            split = _by_rows(_evidence, left)
             np.add.at(split, parent, weighted)
             has = np.isin(np.arange(len(contexts)), parent)
             mixed = np.where(has[:, None], np.logaddexp(total, split) - np.log(2), total)
             own[d] = np.where(has[:, None], np.exp(np.minimum(total - np.log(2) - mixed, 0)), 1).astype(np.float32)
-            rest[d] = _ones(rest[d]).astype(np.float32)
+            rest[d] = _by_rows(_ones, left)
             total = mixed
         weighted = total
     log10 = np.zeros((starts[-1], 256), np.float32)
-    shorter, carry = np.zeros((1, 255)), np.ones((1, 255))
+    shorter, carry = np.zeros((1, 255), np.float32), np.ones((1, 255), np.float32)
     for d in range(DEPTH + 1):
         contexts, counts = levels[d]
         if d:
             parent = np.searchsorted(levels[d - 1][0], contexts & ((1 << 8 * (d - 1)) - 1))
             shorter, carry = shorter[parent], carry[parent]
-        shorter = shorter + carry * own[d] * _ones(_heap(counts))
+        shorter = shorter + carry * own[d] * _by_rows(_ones, counts)
         carry = carry * (1 - own[d])
         one = shorter + carry * rest[d] if rest[d] is not None else shorter
-        path = np.zeros((len(contexts), 512))
-        for i in range(1, 256):
-            path[:, 2 * i] = path[:, i] + np.log10(1 - one[:, i - 1])
-            path[:, 2 * i + 1] = path[:, i] + np.log10(one[:, i - 1])
-        log10[starts[d] : starts[d + 1]] = path[:, 256:]
+        for i in range(0, len(contexts), 1024):
+            log10[starts[d] + i : starts[d] + i + 1024][: len(one) - i] = _byte_logs(one[i : i + 1024].astype(np.float64))
     return ContextTree(children, log10)
 
 

@@ -10,7 +10,8 @@ which only the one with the smallest id goes on.
 - *Bands*: documents that agree on all ``ROWS`` coordinates of a band share a bucket.
   There are as many bands as leave a pair at the threshold unfound once in 100,000 times.
 - *Verification*: full shingle sets decide every link. Members of a bucket are first compared with
-  its hub alone, the member that shares most buckets, which connects groups of copies in linear time.
+  its hub alone, the member that shares most buckets, and then with a few members close to the hub. This connects
+  groups of copies in linear time.
 - *Rest*: let x not be linked to the hub h, but to y. Then x and y have more in common than x and h, so they
   share shingles outside h, at least as many as x lacks for a link with h. Only buckets that still hold several
   components look for such pairs, by x's rarest shingles outside h. This finds every link left without pairing a group's members.
@@ -35,6 +36,8 @@ from pricewise.llm.scratch import Scratch
 
 ROWS = 5
 MISSED = 1e-5
+FILTER_SLOTS = 1 << 22
+MORE_HUBS = 6
 
 
 def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -102,12 +105,17 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in textbytes.slices(batch):
+                part = part.filter(pa.array(wanted.value[part.column("slot").to_numpy()]))
                 sets, first = shingle_sets(part.column("text"), words)
                 lists = pa.ListArray.from_arrays(first.astype(np.int32), pa.array(sets.view(np.int64)))
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists], names=["id", "shingles"])
 
-    wanted = docs.select("doc_id", "text").join(shared.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
-    sets = scratch.save("sets", wanted.mapInArrow(sets_of, f"id {key}, shingles array<long>").dropDuplicates(["id"]))
+    slot = lambda id: F.pmod(F.xxhash64(id), F.lit(FILTER_SLOTS)).cast("int").alias("slot")
+    wanted = np.zeros(FILTER_SLOTS, bool)  # of fixed size; a set it lets through by chance does no harm
+    wanted[shared.select(slot("id")).distinct().toPandas().slot.to_numpy(np.int64)] = True
+    wanted = docs.sparkSession.sparkContext.broadcast(wanted)
+    sets = docs.where("doc_id is not null").select("doc_id", "text", slot("doc_id")).mapInArrow(sets_of, f"id {key}, shingles array<long>")
+    sets = scratch.save("sets", sets.dropDuplicates(["id"]))
 
     def compared(pairs: DataFrame, a: str, b: str) -> DataFrame:
         sized = pairs.join(sets.toDF(a, "of_a"), a).join(sets.toDF(b, "of_b"), b)
@@ -116,6 +124,10 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     linked = F.col("common") * (100 + percent) >= (F.col("n_a") + F.col("n")) * percent
     spokes = scratch.save("compared", compared(spokes, "hub", "id").select("hub", "id", "n", "common", linked.alias("linked")))
     links = spokes.where("linked and id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b"))
+    near_hub = F.col("common") * 100 >= F.col("n") * 97
+    more = spokes.where("linked and id != hub").groupBy("hub").agg(F.array(*(F.max(F.struct(near_hub, F.xxhash64("id", F.lit(i)), "id"))["id"] for i in range(MORE_HUBS))).alias("more"))
+    second = spokes.where("not linked").join(more, "hub").select(F.explode("more").alias("a"), F.col("id").alias("b")).where("a != b").distinct()
+    links = links.union(scratch.save("second", compared(second, "a", "b").where(linked).select("a", "b")))
     label = components(links, scratch, "stars")
 
     spokes = spokes.join(label.toDF("id", "label"), "id", "left").withColumn("label", F.coalesce("label", "id"))

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewise.llm import byte_model, exact_dedup, mixing, near_dedup, packing, quality, toxicity, url_trust, vector_graph, word_rates
+from pricewise.llm import byte_model, exact_dedup, mixing, near_dedup, packing, quality, repeats, toxicity, url_trust, vector_graph, word_rates
 from pricewise.llm.labelled import fold
 from pricewise.llm.scratch import Scratch
 
@@ -105,3 +105,9 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
 def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and component of every embedding at a cosine of at least 0.95."""
     return vector_graph.near_vectors(table(spark, folder, "embeddings"), 0.95)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of every document that lie in 100-byte strings seen earlier, and a digest of what is left."""
+    left = repeats.remove_repeats(table(spark, folder, "documents"), 100)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_text", 256).alias("kept_sha256"))
