@@ -118,7 +118,7 @@ def build_tree(depth: np.ndarray, gram: np.ndarray, count: np.ndarray) -> Contex
     for d in range(DEPTH + 1):
         of = depth == d
         contexts, row = np.unique(gram[of] >> 8, return_inverse=True)
-        counts = np.zeros((max(len(contexts), d == 0), 256))
+        counts = np.zeros((max(len(contexts), int(d == 0)), 256))
         counts[row, gram[of] & 255] = count[of]
         levels.append((contexts if len(contexts) or d else np.zeros(1, np.int64), counts))
     starts = np.cumsum([0, *(len(c) for c, _ in levels)])
