@@ -146,9 +146,8 @@ def revenue_maximizing_prices(sales: DataFrame) -> DataFrame:
     """The price that maximises expected revenue per product, from a linear
     demand curve fitted to the product's own sales.
 
-    Per product, least squares of units_sold on current_price over its sale
-    rows gives ``units = a + b * price`` from five sums (one partial
-    aggregation, however many rows a product has).  Expected revenue
+    Per product, least squares of units_sold on current_price over its sales,
+    each counted once, gives ``units = a + b * price``.  Expected revenue
     ``price * (a + b * price)`` peaks at ``-a / (2 b)`` when demand falls with
     price; the choice is confined to the prices the product was actually sold
     at, and the best of that peak and the two ends of the range is taken.
@@ -156,23 +155,22 @@ def revenue_maximizing_prices(sales: DataFrame) -> DataFrame:
     """
     p = nan_to_null("current_price")
     q = F.col("units_sold").cast("double")
-    rows = sales.select("product_id", p.alias("p"), q.alias("q")).where(
+    rows = sales.dropDuplicates(["sale_id"]).select("product_id", p.alias("p"), q.alias("q")).where(
         F.col("p").isNotNull() & (F.col("p") > 0) & F.col("q").isNotNull()
     )
     stats = rows.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("n_obs"),
         F.sum("p").alias("sp"),
         F.sum("q").alias("sq"),
-        F.sum(F.col("p") * F.col("q")).alias("spq"),
-        F.sum(F.col("p") * F.col("p")).alias("spp"),
+        F.regr_slope("q", "p").alias("slope"),
+        F.regr_intercept("q", "p").alias("intercept"),
         F.min("p").alias("price_min"),
         F.max("p").alias("price_max"),
     )
     n = F.col("n_obs").cast("double")
-    var = F.col("spp") - F.col("sp") * F.col("sp") / n
-    slope = F.when(var > F.lit(1e-12) * F.col("spp"), (F.col("spq") - F.col("sp") * F.col("sq") / n) / var)
-    fitted = stats.withColumn("slope", slope).withColumn(
-        "intercept", F.coalesce((F.col("sq") - F.col("slope") * F.col("sp")) / n, F.col("sq") / n)
+    several = F.col("price_min") < F.col("price_max")
+    fitted = stats.withColumn("slope", F.when(several, F.col("slope"))).withColumn(
+        "intercept", F.coalesce(F.when(several, F.col("intercept")), F.col("sq") / n)
     )
     a, b = F.col("intercept"), F.coalesce(F.col("slope"), F.lit(0.0))
 

@@ -10,6 +10,7 @@ place; rerunning replaces every output.
 
 from __future__ import annotations
 
+import hashlib
 import threading
 
 from pyspark.ml import PipelineModel
@@ -21,10 +22,10 @@ from pricewise.operators import model as demand
 from pricewise.operators.features import add_features, build_master
 from pricewise.sources.schemas import FEATURE_DATASET, MASTER_DATASET, OPTIMIZED_PRICES
 from pricewise.sources.tables import (
-    path_exists,
     read_raw,
     read_table,
     spread,
+    table_path,
     table_written,
     write_csv,
     write_parquet,
@@ -41,6 +42,8 @@ MODEL_WITHOUT_LEAK = "demand_model_without_leak"
 
 # Models fitted or loaded in this process, by saved location.
 _MODELS: dict[str, PipelineModel] = {}
+# Of these, the ones fitted here.
+_FITTED: set[str] = set()
 _LOCK = threading.RLock()
 
 
@@ -68,13 +71,40 @@ def write_features(spark: SparkSession, ws: Workspace, master_path: str | None =
     return path
 
 
+def raw_files(spark: SparkSession, root: str) -> str:
+    """Fingerprint of the raw sales, catalog and elasticity files: names, sizes and modification times."""
+    found = []
+    for name in ("sales_transactions", "product_catalog", "price_elasticity"):
+        path = spark._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True)
+        while files.hasNext():
+            file = files.next()
+            found.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()
+
+
+def note_files(spark: SparkSession, ws: Workspace, name: str, files: str) -> None:
+    """Record which raw files the written table ``name`` was built from."""
+    write_parquet(spark.range(1).select(F.lit(files).alias("files")), ws.table(f"{name}_built_from"))
+
+
+def is_current(spark: SparkSession, root: str, ws: Workspace, name: str) -> bool:
+    """Whether table ``name`` is written and was built from the raw files as they are now."""
+    noted = ws.table(f"{name}_built_from")
+    if not (table_written(spark, ws.table(name)) and table_written(spark, noted)):
+        return False
+    return read_table(spark, noted).first()["files"] == raw_files(spark, root)
+
+
 def feature_table(spark: SparkSession, root: str, refresh: bool = True) -> DataFrame:
     """The written feature table, rebuilt from the raw tables unless
-    ``refresh`` is False and one is already written."""
+    ``refresh`` is False and the written one was built from the present files."""
     ws = workspace_for(spark, root)
     path = ws.table(FEATURES)
-    if refresh or not table_written(spark, path):
+    if refresh or not is_current(spark, root, ws, FEATURES):
+        files = raw_files(spark, root)
         write_features(spark, ws, write_master(spark, root, ws))
+        note_files(spark, ws, FEATURES, files)
     return read_table(spark, path, FEATURE_DATASET)
 
 
@@ -100,8 +130,10 @@ def train_and_save(
     train, test = split_rows(features)
     model = demand.fit_demand_model(train, inputs, params)
     demand.save_model(model, model_path)
+    write_parquet(spark.range(1), f"{model_path}_complete")
     with _LOCK:
         _MODELS[model_path] = model
+        _FITTED.add(model_path)
     report = demand.holdout_report(model, train, test)
     return model, report
 
@@ -115,17 +147,22 @@ def demand_model(spark: SparkSession, root: str, inputs=demand.DEMAND_FEATURES,
     with _LOCK:
         if path in _MODELS:
             return _MODELS[path]
-        if path_exists(spark, f"{path}/metadata/_SUCCESS"):
-            try:
-                _MODELS[path] = demand.load_model(path)
-                return _MODELS[path]
-            except Exception:  # an interrupted save: fit again below
-                pass
+        if table_written(spark, f"{path}_complete"):
+            _MODELS[path] = demand.load_model(path)
+            return _MODELS[path]
         features = feature_table(spark, root, refresh=False)
         model, _ = train_and_save(spark, features, path, inputs)
         return model
 
 
+def fitted_model(spark: SparkSession, root: str) -> PipelineModel:
+    """The demand model as fitted in this process, fitted now if it was only loaded."""
+    path = workspace_for(spark, root).model(MODEL_FULL)
+    if path not in _FITTED:
+        train_and_save(spark, feature_table(spark, root, refresh=False), path)
+    return _MODELS[path]
+
+
 def price_rows(features: DataFrame, model) -> DataFrame:
     """Predicted demand and recommended price for every feature row."""
     predicted = demand.predict_demand(spread(features), model)
@@ -133,23 +170,28 @@ def price_rows(features: DataFrame, model) -> DataFrame:
 
 
 def write_optimized_prices(spark: SparkSession, ws: Workspace, model, features_path: str | None = None) -> str:
-    """Score the written feature table and replace the optimized price table (CSV)."""
+    """Score the written feature table and replace the optimized price table.
+
+    The table is Parquet; ``<table>_csv`` holds the same rows as CSV with a header.
+    """
     features = read_table(spark, features_path or ws.table(FEATURES), FEATURE_DATASET)
     path = ws.table(OPTIMIZED)
-    write_csv(price_rows(features, model).select(*OPTIMIZED_PRICES.fieldNames()), path)
+    write_parquet(price_rows(features, model).select(*OPTIMIZED_PRICES.fieldNames()), path)
+    write_csv(read_optimized_prices(spark, path), f"{path}_csv")
     return path
 
 
 def read_optimized_prices(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, OPTIMIZED_PRICES, fmt="csv")
+    return read_table(spark, path, OPTIMIZED_PRICES)
 
 
 def optimized_prices(spark: SparkSession, root: str) -> DataFrame:
-    """The written optimized price table, produced first if there is none."""
+    """The optimized price table of the present raw files, produced first if it isn't written."""
     ws = workspace_for(spark, root)
     path = ws.table(OPTIMIZED)
-    if not table_written(spark, path):
-        model = demand_model(spark, root)
+    if not is_current(spark, root, ws, OPTIMIZED):
+        model, files = demand_model(spark, root), raw_files(spark, root)
         feature_table(spark, root, refresh=False)
         write_optimized_prices(spark, ws, model)
+        note_files(spark, ws, OPTIMIZED, files)
     return read_optimized_prices(spark, path)

@@ -1,7 +1,7 @@
 """Keeping the feature table current as sales loads arrive.
 
 Sales rows reach the warehouse in loads, marked by ``loaded_at``.  Each run
-processes the loads after the last recorded one, one load at a time (a load
+processes the loads that are new or have grown, one load at a time (a load
 is every row whose ``loaded_at`` falls in one period, a calendar month by
 default), against the current catalog and elasticity, and upserts the
 resulting feature rows by ``sale_id``:
@@ -14,9 +14,10 @@ resulting feature rows by ``sale_id``:
   partition overwrite replaces just those months.  The merged rows are
   checkpointed to the shared checkpoint folder first, which cuts their lineage
   from the table being overwritten.
-- After an upsert is committed, the periods of its loads are appended to a
-  progress table.  A restart skips recorded loads; loads interrupted before
-  their progress record are simply upserted again, which yields the same rows.
+- After an upsert is committed, its periods are appended to a progress table
+  with their row count and newest ``loaded_at``.  A later run skips a period only
+  while both are unchanged, so rows that reach a period already processed
+  are picked up.  Repeating an upsert yields the same rows.
 
 Copies of one sale_id are identical, so a re-sent sale replaces itself
 instead of adding rows, and all join copies of a sale stay together.
@@ -38,21 +39,24 @@ PROGRESS_SCHEMA = T.StructType(
     [
         T.StructField("load_start", T.TimestampNTZType()),
         T.StructField("load_end", T.TimestampNTZType()),
+        T.StructField("n_rows", T.LongType()),
+        T.StructField("newest", T.TimestampNTZType()),
     ]
 )
 
 
 def _load_periods(sales: DataFrame, unit: str) -> list:
-    """Start of every period that holds loaded rows, oldest first.  One row per
-    period reaches the driver, never the rows themselves."""
+    """(start, row count, newest ``loaded_at``) of every period that holds loaded
+    rows, oldest first.  One row per period reaches the driver."""
+    start = F.date_trunc(unit, F.col("loaded_at").cast("timestamp")).cast("timestamp_ntz")
     periods = (
-        sales.select(F.date_trunc(unit, F.col("loaded_at").cast("timestamp")).cast("timestamp_ntz").alias("p"))
-        .where(F.col("p").isNotNull())
-        .distinct()
+        sales.where(F.col("loaded_at").isNotNull())
+        .groupBy(start.alias("p"))
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.max("loaded_at").alias("newest"))
         .orderBy("p")
         .collect()
     )
-    return [r["p"] for r in periods]
+    return [tuple(r) for r in periods]
 
 
 def _next_start(start: dt.datetime, unit: str) -> dt.datetime:
@@ -69,7 +73,8 @@ def _next_start(start: dt.datetime, unit: str) -> dt.datetime:
 def recorded_loads(spark: SparkSession, progress_path: str) -> set:
     if not path_exists(spark, progress_path):
         return set()
-    return {r["load_start"] for r in spark.read.schema(PROGRESS_SCHEMA).parquet(progress_path).collect()}
+    rows = spark.read.schema(PROGRESS_SCHEMA).parquet(progress_path).collect()
+    return {(r["load_start"], r["n_rows"], r["newest"]) for r in rows}
 
 
 PARTITION = "sale_month"
@@ -97,11 +102,12 @@ def _merge_into(spark: SparkSession, table_path: str, rows: DataFrame) -> None:
         rows.write.mode("overwrite").partitionBy(PARTITION).parquet(table_path)
         return
     existing = spark.read.schema(TABLE_SCHEMA).parquet(table_path)
-    touched = rows.select(PARTITION).distinct()
+    months = [r[PARTITION] for r in rows.select(PARTITION).distinct().collect()]
+    touched = F.col(PARTITION).isin([m for m in months if m is not None])  # literals, so that other months aren't read
+    if None in months:
+        touched = touched | F.col(PARTITION).isNull()
     keys = rows.select("sale_id").distinct()
-    kept = existing.join(
-        touched, existing[PARTITION].eqNullSafe(touched[PARTITION]), "left_semi"
-    ).join(keys, "sale_id", "left_anti")
+    kept = existing.where(touched).join(keys, "sale_id", "left_anti")
     merged = kept.select(*TABLE_SCHEMA.fieldNames()).unionByName(rows)
     # Cut the lineage from the table that is about to be overwritten.
     merged = merged.checkpoint(eager=True)
@@ -122,7 +128,7 @@ def refresh_features(
     loads_per_commit: int = 1,
     max_loads: int | None = None,
 ) -> int:
-    """Process every unrecorded load into the feature table; return how many
+    """Process every new or grown load into the feature table; return how many
     loads were processed.
 
     Pending loads are taken oldest first, ``loads_per_commit`` of them per
@@ -138,9 +144,9 @@ def refresh_features(
         pending = pending[:max_loads]
     for i in range(0, len(pending), max(1, loads_per_commit)):
         group = pending[i:i + max(1, loads_per_commit)]
-        bounds = [(start, _next_start(start, unit)) for start in group]
+        bounds = [(start, _next_start(start, unit), *figures) for start, *figures in group]
         in_group = None
-        for start, end in bounds:
+        for start, end, *_ in bounds:
             cond = (F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(end))
             in_group = cond if in_group is None else in_group | cond
         # Copies of a sale_id are identical: one per sale, then every join copy.

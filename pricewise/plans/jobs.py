@@ -98,11 +98,13 @@ def train_demand_model_without_leak(spark: SparkSession, root: str) -> DataFrame
 
 def recommend_batch_prices(spark: SparkSession, root: str) -> DataFrame:
     """Score every feature row with the saved model, price it, and write the
-    optimized price table (CSV with a header)."""
+    optimized price table."""
     ws = workspace_for(spark, root)
-    model = batch.demand_model(spark, root)
+    model, files = batch.demand_model(spark, root), batch.raw_files(spark, root)
     batch.feature_table(spark, root, refresh=False)
-    return batch.read_optimized_prices(spark, batch.write_optimized_prices(spark, ws, model))
+    path = batch.write_optimized_prices(spark, ws, model)
+    batch.note_files(spark, ws, batch.OPTIMIZED, files)
+    return batch.read_optimized_prices(spark, path)
 
 
 def end_to_end_batch_repricing(spark: SparkSession, root: str) -> DataFrame:
@@ -260,18 +262,22 @@ def revenue_maximizing_price(spark: SparkSession, root: str) -> DataFrame:
 
 
 def train_test_split(spark: SparkSession, root: str) -> DataFrame:
-    return demand.with_split(demand.labelled(_features(spark, root))).select("sale_id", "subset")
+    features = batch.feature_table(spark, root, refresh=False)
+    return demand.with_split(demand.labelled(features)).select("sale_id", "subset")
 
 
 def fit_feature_scaler(spark: SparkSession, root: str) -> DataFrame:
-    train, _ = batch.split_rows(_features(spark, root))
-    return demand.scaler_table(spark, demand.scaler_statistics(train))
+    """Means and deviations of the model's inputs over the training rows, stored beside the demand model."""
+    train, _ = batch.split_rows(batch.feature_table(spark, root, refresh=False))
+    path = f"{workspace_for(spark, root).model(batch.MODEL_FULL)}_scaler"
+    write_parquet(demand.scaler_table(spark, demand.scaler_statistics(train)), path)
+    return read_table(spark, path)
 
 
 def model_reload_check(spark: SparkSession, root: str) -> DataFrame:
     """Save the fitted model, load it back and compare predictions on the test rows."""
     ws = workspace_for(spark, root)
-    fitted = batch.demand_model(spark, root)
+    fitted = batch.fitted_model(spark, root)
     path = ws.model("demand_model_reload_check")
     demand.save_model(fitted, path)
     reloaded = demand.load_model(path)
@@ -290,13 +296,12 @@ def _live_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dashboard_kpis(spark: SparkSession, root: str) -> DataFrame:
-    """Headline figures.  The priced rows are the optimized price table when one
-    was written, else the feature rows it would carry (same product ids); a
+    """Headline figures.  The priced rows are the optimized price table if it is
+    current, else the feature rows it would carry (same product ids); a
     missing live log falls back to the priced rows."""
     ws = workspace_for(spark, root)
-    priced_path = ws.table(batch.OPTIMIZED)
-    if table_written(spark, priced_path):
-        priced = batch.read_optimized_prices(spark, priced_path)
+    if batch.is_current(spark, root, ws, batch.OPTIMIZED):
+        priced = batch.read_optimized_prices(spark, ws.table(batch.OPTIMIZED))
     else:
         priced = _features(spark, root)
     live = read_or(spark, table_path(root, "live_price_log"), priced, LIVE_PRICE_LOG)
@@ -378,11 +383,13 @@ def message_reject_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stored_ratio_profile(spark: SparkSession, root: str) -> tuple[DataFrame, float | None]:
-    """The written ratio profile (written first if there is none) and its global mean."""
+    """The ratio profile of the present raw files (written first if need be) and its global mean."""
     ws = workspace_for(spark, root)
     path = ws.table("inventory_ratio_profile")
-    if not table_written(spark, path):
+    if not batch.is_current(spark, root, ws, "inventory_ratio_profile"):
+        files = batch.raw_files(spark, root)
         write_parquet(inventory_ratio_profile(_features(spark, root)), path)
+        batch.note_files(spark, ws, "inventory_ratio_profile", files)
     profile = read_table(spark, path)
     row = profile.where(F.col("product_id").isNull()).select("avg_inventory_ratio").first()
     return profile, (row["avg_inventory_ratio"] if row else None)
@@ -402,7 +409,7 @@ def score_transaction_stream(spark: SparkSession, root: str) -> DataFrame:
     live_dir = ws.stream("live_price_log")
     streams.run_scoring(
         streams.message_stream(spark, root), model, profile, global_ratio, live_dir,
-        ws.stream("scoring_rejects"), ws.checkpoint("score_transactions"), echo_rows=20,
+        ws.stream("scoring_rejects"), ws.checkpoint("score_transactions"), echo=True,
     )
     return streams.read_live_log(spark, live_dir)
 

@@ -100,7 +100,7 @@ def read_table(
         df = spark.read.parquet(path)
         return conform(df, schema) if schema is not None else df
     if fmt == "csv":
-        reader = spark.read.options(**CSV_OPTIONS)
+        reader = spark.read.options(**CSV_OPTIONS).option("multiLine", "true")  # quoted text may hold line ends
         if schema is None:
             return reader.option("inferSchema", "true").csv(path)
         raw = reader.option("inferSchema", "false").csv(path)

@@ -6,6 +6,8 @@ import datetime as dt
 import tempfile
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from pricewise.operators import analysis, forecasts
 from pricewise.operators.features import build_features
 from pricewise.plans import incremental
@@ -46,7 +48,7 @@ def test_forecast_merge_keeps_latest_issue_even_when_missing(spark):
 def test_revenue_maximizing_price_matches_brute_force(spark):
     # Made-up sales of two products: one with falling demand, one sold at a single price.
     rows = [(1, p, q) for p, q in [(2.0, 90), (3.0, 70), (4.0, 52), (5.0, 30), (6.0, 11)]] + [(2, 9.99, 5), (2, 9.99, 7)]
-    sales = spark.createDataFrame(rows, "product_id long, current_price double, units_sold long")
+    sales = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "sale_id long, product_id long, current_price double, units_sold long")
     out = {r["product_id"]: r for r in analysis.revenue_maximizing_prices(sales).collect()}
     # Brute force over a fine grid of the sold price range with the same fit.
     n = 5
@@ -108,3 +110,26 @@ def test_latest_stock_takes_the_latest_dated_row(spark):
     )
     got = {r["product_id"]: r["inventory_level"] for r in forecasts.latest_stock(sales).collect()}
     assert got == {7: None, 8: 12}
+
+
+def test_rows_that_reach_a_processed_month_are_picked_up(spark, data_dir, tmp_path):
+    source, root = f"{data_dir}/sf0.001", str(tmp_path / "data")
+    for name in ("product_catalog", "price_elasticity"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
+    sales = spark.read.parquet(f"{source}/sales_transactions.parquet")
+    early = F.dayofmonth("loaded_at") <= 12
+    table, progress = str(tmp_path / "features"), str(tmp_path / "progress")
+    sales.where(early).write.parquet(f"{root}/sales_transactions.parquet")
+    incremental.refresh_features(spark, root, table, progress, unit="month", loads_per_commit=12)
+    sales.where(~early).write.mode("append").parquet(f"{root}/sales_transactions.parquet")
+    incremental.refresh_features(spark, root, table, progress, unit="month", loads_per_commit=12)
+    ids = {r[0] for r in incremental.read_features(spark, table).select("sale_id").collect()}
+    assert ids == {r[0] for r in sales.select("sale_id").collect()}
+
+
+def test_price_curve_keeps_its_slope_among_large_prices(spark):
+    rows = spark.range(100_000).selectExpr(
+        "id as sale_id", "1L as product_id", "1000 + (id % 100) / 1000 as current_price",
+        "cast(2000000 - 1000 * (1000 + (id % 100) / 1000) as double) as units_sold",
+    )
+    assert abs(analysis.revenue_maximizing_prices(rows).first()["slope"] + 1000) < 0.01

@@ -115,9 +115,9 @@ def test_priced_rows_keep_every_row_and_stay_in_factor_range(features):
 
 
 def test_optimized_price_csv_round_trips_exactly(spark, features, data_dir):
-    from pricewise.plans.batch import price_rows, read_optimized_prices
+    from pricewise.plans.batch import price_rows
     from pricewise.sources.schemas import OPTIMIZED_PRICES
-    from pricewise.sources.tables import write_csv
+    from pricewise.sources.tables import read_table, write_csv
 
     class Fixed:
         def transform(self, df):
@@ -129,6 +129,6 @@ def test_optimized_price_csv_round_trips_exactly(spark, features, data_dir):
     priced = price_rows(odd, Fixed()).select(*OPTIMIZED_PRICES.fieldNames())
     path = tempfile.mkdtemp(prefix="pricewise-csv-") + "/prices"
     write_csv(priced, path)
-    back = read_optimized_prices(spark, path)
+    back = read_table(spark, path, OPTIMIZED_PRICES, fmt="csv")
     assert back.schema == OPTIMIZED_PRICES
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, priced.collect()), key=repr)

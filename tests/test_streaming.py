@@ -189,3 +189,40 @@ def test_sales_observations_round_discount_half_away_from_zero(spark):
     got = sorted((r["discount_pct"], r["time"]) for r in sales_observations(spark.createDataFrame(rows, SALES_TRANSACTIONS)).collect())
     noon = dt.datetime(2025, 3, 4, 12, 0)
     assert got == [(-3.0, noon), (0.0, noon), (3.0, noon)]
+
+
+# Payloads made up for the test: one object, then text that isn't exactly one object.
+GOOD = (
+    '{"product_id": 1, "product_name": "a\\nb", "cost_price": 1.0, "base_price": 2.0, "current_price": 2.0, "discount_pct": 0, '
+    '"inventory_level": 5, "avg_price_elasticity": -1.0, "day_of_week": 1, "month": 2, "timestamp": "2025-10-01T10:00:00"}'
+)
+
+
+def test_payload_must_be_exactly_one_object(spark):
+    from pricewise.streaming.messages import decode_messages
+
+    cases = {
+        GOOD: None, "\n\t" + GOOD: None, GOOD + "\n": None, GOOD + GOOD: "not_json", GOOD + " {}": "not_json", GOOD + "}": "not_json",
+        f"[{GOOD}]": "not_json", GOOD.replace('"day_of_week": 1', '"day_of_week": 3000000000'): "wrong_type",
+    }
+    rows = decode_messages(spark.createDataFrame([(p,) for p in cases], "payload string")).collect()
+    assert {r["payload"]: r["cause"] for r in rows} == cases
+
+
+def test_old_files_are_read_and_decoding_resumes(spark, data_dir, tmp_path):
+    import os
+
+    from pricewise.plans import streams
+
+    root = str(tmp_path / "data")
+    messages = spark.read.parquet(f"{data_dir}/sf0.001/transaction_messages.parquet").limit(40).coalesce(1)
+    folder = f"{root}/transaction_messages.parquet"
+    out = [str(tmp_path / name) for name in ("decoded", "rejects", "checkpoint")]
+    messages.write.parquet(folder)
+    streams.run_decode(streams.message_stream(spark, root), *out)
+    before = set(os.listdir(folder))
+    messages.write.mode("append").parquet(folder)
+    for name in set(os.listdir(folder)) - before:
+        os.utime(f"{folder}/{name}", (1_000_000_000, 1_000_000_000))
+    streams.run_decode(streams.message_stream(spark, root), *out)
+    assert streams.read_batches(spark, out[0], streams.DECODED_MESSAGE).count() == 80
