@@ -141,44 +141,44 @@ def remove_repeats(docs: DataFrame, width: int = 100) -> DataFrame:
     marked[words.word.to_numpy(np.int64)] = words.bits
     marked = docs.sparkSession.sparkContext.broadcast(marked)
 
-    def candidates(part: pa.RecordBatch):
-        data, anchor, text, start, count = segments(part.column("text"), width)
-        place = (anchor.view(np.uint64) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-        keep = np.flatnonzero(marked.value[place >> 5] >> (place & 31) & 1)
-        return data, anchor[keep], text[keep], start[keep], count[keep]
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in textbytes.slices(batch):
-                data, anchor, text, start, count = candidates(part)
+                data, anchor, text, start, count = segments(part.column("text"), width)
+                place = (anchor.view(np.uint64) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+                keep = np.flatnonzero(marked.value[place >> 5] >> (place & 31) & 1)
+                anchor, text, start, count = anchor[keep], text[keep], start[keep], count[keep]
                 first = textbytes.flat(part.column("text"))[1]
-                pieces = pa.array([data[a:b].tobytes() for a, b in zip(start, start + count + width - 1)], pa.binary())
-                yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(text)), pa.array(start - first[text]), pa.array(anchor), pieces], names=["doc_id", "start", "anchor", "segment"])
+                digests = pa.array([hashlib.md5(data[a:b]).digest() for a, b in zip(start, start + count + width - 1)], pa.binary())
+                columns = [part.column("doc_id").take(pa.array(text)), pa.array(start - first[text]), pa.array(count), pa.array(anchor), digests]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "windows", "anchor", "digest"])
 
     key = docs.schema["doc_id"].dataType.simpleString()
-    found = texts.where("doc_id is not null").mapInArrow(cut, f"doc_id {key}, start long, anchor long, segment binary")
-    distinct = found.groupBy("anchor", "segment").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
-    distinct = scratch.save("segments", distinct.select("anchor", "segment", "first.*", "n"))
+    places = texts.where("doc_id is not null").mapInArrow(occurrences, f"doc_id {key}, start long, windows long, anchor long, digest binary")
+    places = scratch.save("places", places)
+    distinct = places.groupBy("anchor", "digest").agg(F.min(F.struct("doc_id", "start", "windows")).alias("first"), F.count("*").alias("n"))
+    distinct = scratch.save("segments", distinct.select("anchor", "digest", "first.*", "n"))
     several = distinct.groupBy("anchor").agg(F.count("*").alias("variants"), F.sum("n").alias("all")).where("all > 1")
-
-    def judge(frame: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"digest": [hashlib.md5(s).digest() for s in frame.segment], "doc_id": frame.doc_id, "start": frame.start, "fresh": earliest(frame, width)})
-
-    schema = f"digest binary, doc_id {key}, start long, fresh array<int>"
     joined = distinct.join(several, "anchor")
-    judged = joined.where("variants > 1").select("anchor", "segment", "doc_id", "start").groupBy("anchor").applyInPandas(judge, schema)
-    alike = joined.where("variants = 1").select(F.unhex(F.md5("segment")).alias("digest"), "doc_id", "start", F.sequence(F.lit(0), (F.octet_length("segment") - width).cast("int")).alias("fresh"))
-    judged = scratch.save("judged", judged.union(alike)).withColumnsRenamed({"doc_id": "first_doc", "start": "first_start"})
 
-    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in textbytes.slices(batch):
-                data, _, text, start, count = candidates(part)
-                first = textbytes.flat(part.column("text"))[1]
-                digests = pa.array([hashlib.md5(data[a:b]).digest() for a, b in zip(start, start + count + width - 1)], pa.binary())
-                yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(text)), pa.array(start - first[text]), pa.array(count), digests], names=["doc_id", "start", "windows", "digest"])
+                rows = []
+                for doc_id, text, found in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist(), part.column("found").to_pylist()):
+                    data = text.encode()
+                    rows += [{"doc_id": doc_id, "segment": data[f["start"] : f["start"] + f["windows"] + width - 1], **f} for f in found]
+                yield pa.RecordBatch.from_pylist(rows, schema=cut_schema)
 
-    places = texts.where("doc_id is not null").mapInArrow(occurrences, f"doc_id {key}, start long, windows long, digest binary")
+    def judge(frame: pd.DataFrame) -> pd.DataFrame:
+        return frame[["digest", "doc_id", "start"]].assign(fresh=earliest(frame, width))
+
+    cut_schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("windows", pa.int64()), ("anchor", pa.int64()), ("digest", pa.binary()), ("segment", pa.binary())])
+    by_doc = joined.where("variants > 1").groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "anchor", "digest")).alias("found"))
+    cuts = texts.join(by_doc, "doc_id").mapInArrow(cut, "doc_id long, start long, windows long, anchor long, digest binary, segment binary")
+    judged = cuts.groupBy("anchor").applyInPandas(judge, "digest binary, doc_id long, start long, fresh array<int>")
+    alike = joined.where("variants = 1").select("digest", "doc_id", "start", F.sequence(F.lit(0), F.col("windows").cast("int") - 1).alias("fresh"))
+    judged = scratch.save("judged", judged.union(alike)).withColumnsRenamed({"doc_id": "first_doc", "start": "first_start"})
     is_first = (F.col("doc_id") == F.col("first_doc")) & (F.col("start") == F.col("first_start"))
     spans = places.join(judged, "digest").where(~is_first | (F.size("fresh") < F.col("windows")))
     spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", F.when(is_first, F.col("fresh")).alias("fresh"))).alias("spans"))
