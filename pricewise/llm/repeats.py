@@ -6,10 +6,12 @@ id, or further ahead in the same one. All bytes of repeated strings go, wherever
 1. *Anchors.* The short string with the smallest hash among all in a window is the window's anchor. Equal
    windows have equal anchors, so neighbouring windows with one anchor form a segment, and equal
    windows lie in segments of equal anchors. Anchors that occur once can't hold a repeat.
-2. *Suffix order.* The distinct segments of an anchor, each with its first place, are sorted by suffix
+2. *Suffix order.* The distinct segments of some anchors, each with its first place, are sorted by suffix
    to bring equal windows together. Each suffix falls into the group of its longest Lyndon prefix, found from right to left
    with pointers to the next smaller suffix. Groups are ordered by their prefixes, and one pass over
    the finished part of the order then places every member, without renaming and recursion.
+   An anchor with more than ``GROUPED`` distinct segments is too much for one task: their windows are grouped
+   by MD5 in Spark instead.
 3. *Removal.* A segment's later occurrences are repeated as a whole, its first one where the suffix order found
    an earlier place. The documents' repeated runs are then joined and cut out.
 
@@ -24,6 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +35,8 @@ from pricewise.llm.scratch import Scratch
 
 ANCHOR = 24
 SLOT_BITS = 24
+GROUPED = 2_000  # distinct segments whose suffixes are ordered together
+COMPARED = 50_000
 
 
 def suffix_order(text: bytes) -> list[int]:
@@ -91,33 +96,29 @@ def segments(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.nd
     return data, hashes[anchor[starts]].view(np.int64), text[starts], starts, counts
 
 
-def earliest(rows: pd.DataFrame, width: int) -> list[list[int]]:
-    """For each distinct segment of one anchor, the windows of its first occurrence that aren't repeats."""
-    text, of, offset = bytearray(), [], []
-    for i, segment in enumerate(rows.segment):
-        text += segment + b"\xff"  # no byte of UTF-8
-        of += [i] * (len(segment) + 1)
-        offset += range(len(segment) + 1)
-    text, places = bytes(text), list(zip(rows.doc_id, rows.start))
-    limit = [len(s) - width for s in rows.segment]
-    fresh: list[list[int]] = [[] for _ in places]
-    group: list[tuple] = []
-    last = None
-    for at in suffix_order(text):
-        i, shift = of[at], offset[at]
-        if shift > limit[i]:
-            continue
-        window = text[at : at + width]
-        if window != last and group:
-            _, _, first, where = min(group)
-            fresh[first].append(where)
-            group = []
-        last = window
-        group.append((places[i][0], places[i][1] + shift, i, shift))
-    if group:
-        _, _, first, where = min(group)
-        fresh[first].append(where)
-    return fresh
+def repeated_runs(rows: pd.DataFrame, width: int) -> pd.DataFrame:
+    """Runs of windows (doc_id, start, windows) of the given distinct segments that start earlier in another one."""
+    sizes = rows.segment.str.len().to_numpy() + 1
+    text = b"".join(segment + b"\0" for segment in rows.segment)
+    of = np.repeat(np.arange(len(rows)), sizes)
+    shift = np.arange(len(text)) - (np.cumsum(sizes) - sizes)[of]
+    order = np.array(suffix_order(text))
+    order = order[shift[order] + width < sizes[of[order]]]
+    flat = np.lib.stride_tricks.sliding_window_view(np.frombuffer(text, np.uint8), width)
+    other = np.ones(len(order), bool)
+    for at in range(1, len(order), COMPARED):  # in blocks, to bound memory
+        pair = order[at - 1 : at + COMPARED]
+        other[at : at + COMPARED] = (flat[pair[1:]] != flat[pair[:-1]]).any(axis=1)
+    doc, start = rows.doc_id.to_numpy()[of[order]], rows.start.to_numpy()[of[order]] + shift[order]
+    group = np.cumsum(other)
+    by_place = np.lexsort((start, doc, group))
+    later = by_place[1:][group[by_place[1:]] == group[by_place[:-1]]]
+    later = later[np.lexsort((start[later], doc[later]))]
+    doc, start = doc[later], start[later]
+    new = np.ones(len(later), bool)
+    new[1:] = (doc[1:] != doc[:-1]) | (start[1:] != start[:-1] + 1)
+    first = np.flatnonzero(new)
+    return pd.DataFrame({"doc_id": doc[first], "start": start[first], "windows": np.diff(np.append(first, len(later)))})
 
 
 def remove_repeats(docs: DataFrame, width: int = 100) -> DataFrame:
@@ -158,50 +159,54 @@ def remove_repeats(docs: DataFrame, width: int = 100) -> DataFrame:
     places = scratch.save("places", places)
     distinct = places.groupBy("anchor", "digest").agg(F.min(F.struct("doc_id", "start", "windows")).alias("first"), F.count("*").alias("n"))
     distinct = scratch.save("segments", distinct.select("anchor", "digest", "first.*", "n"))
-    several = distinct.groupBy("anchor").agg(F.count("*").alias("variants"), F.sum("n").alias("all")).where("all > 1")
-    joined = distinct.join(several, "anchor")
+    several = distinct.groupBy("anchor").agg(F.count("*").alias("variants")).where("variants > 1")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in textbytes.slices(batch):
-                rows = []
-                for doc_id, text, found in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist(), part.column("found").to_pylist()):
-                    data = text.encode()
-                    rows += [{"doc_id": doc_id, "segment": data[f["start"] : f["start"] + f["windows"] + width - 1], **f} for f in found]
-                yield pa.RecordBatch.from_pylist(rows, schema=cut_schema)
-
-    def judge(frame: pd.DataFrame) -> pd.DataFrame:
-        return frame[["digest", "doc_id", "start"]].assign(fresh=earliest(frame, width))
-
-    cut_schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("windows", pa.int64()), ("anchor", pa.int64()), ("digest", pa.binary()), ("segment", pa.binary())])
-    by_doc = joined.where("variants > 1").groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "anchor", "digest")).alias("found"))
-    cuts = texts.join(by_doc, "doc_id").mapInArrow(cut, "doc_id long, start long, windows long, anchor long, digest binary, segment binary")
-    judged = cuts.groupBy("anchor").applyInPandas(judge, "digest binary, doc_id long, start long, fresh array<int>")
-    alike = joined.where("variants = 1").select("digest", "doc_id", "start", F.sequence(F.lit(0), F.col("windows").cast("int") - 1).alias("fresh"))
-    judged = scratch.save("judged", judged.union(alike)).withColumnsRenamed({"doc_id": "first_doc", "start": "first_start"})
-    is_first = (F.col("doc_id") == F.col("first_doc")) & (F.col("start") == F.col("first_start"))
-    spans = places.join(judged, "digest").where(~is_first | (F.size("fresh") < F.col("windows")))
-    spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", F.when(is_first, F.col("fresh")).alias("fresh"))).alias("spans"))
+                data, first = textbytes.flat(part.column("text"))
+                found = part.column("found")
+                text = np.repeat(np.arange(len(part)), pc.list_value_length(found).to_numpy(zero_copy_only=False))
+                start, windows, anchor, variants = found.flatten().flatten()
+                begin = first[text] + start.to_numpy()
+                pieces = [data[a:b].tobytes() for a, b in zip(begin, begin + windows.to_numpy() + width - 1)]
+                columns = [part.column("doc_id").take(pa.array(text)), start, windows, anchor, variants, pa.array(pieces, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "windows", "anchor", "variants", "segment"])
+
+    by_doc = distinct.join(several, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "anchor", "variants")).alias("found"))
+    cuts = texts.join(by_doc, "doc_id").mapInArrow(cut, f"doc_id {key}, start long, windows long, anchor long, variants long, segment binary")
+    cuts = scratch.save("cuts", cuts)
+    few = cuts.where(F.col("variants") <= GROUPED)
+    groups = few.count() // GROUPED + 1
+    within = few.groupBy(F.pmod("anchor", F.lit(groups)).alias("group")).applyInPandas(lambda _, rows: repeated_runs(rows, width), f"doc_id {key}, start long, windows long")
+    shift = F.explode(F.sequence(F.lit(0), F.col("windows").cast("int") - 1)).alias("shift")
+    single = cuts.where(F.col("variants") > GROUPED).select("doc_id", "start", "segment", shift)
+    single = single.select("doc_id", (F.col("start") + F.col("shift")).alias("start"), F.unhex(F.md5(F.expr(f"substring(segment, shift + 1, {width})"))).alias("window"))
+    first = F.struct("doc_id", "start")
+    across = single.join(single.groupBy("window").agg(F.min(first).alias("first"), F.count("*").alias("n")).where("n > 1"), "window")
+    across = across.where(first != F.col("first")).select("doc_id", "start", F.lit(1).cast("long").alias("windows"))
+    copies = places.join(distinct.where("n > 1").select("digest", F.struct("doc_id", "start").alias("first")), "digest")
+    copies = copies.where(first != F.col("first")).select("doc_id", "start", "windows")
+    spans = copies.union(within).union(across).groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in textbytes.slices(batch):
-                out: dict[str, list] = {"n_bytes": [], "n_removed": [], "n_spans": [], "kept_text": []}
                 data, first = textbytes.flat(part.column("text"))
-                for i, found in enumerate(part.column("spans").to_pylist()):
-                    text = data[first[i] : first[i + 1]]
-                    change = np.zeros(len(text) + 1, np.int32)
-                    for span in found or ():
-                        repeated = np.ones(span["windows"], bool)
-                        repeated[span["fresh"] or []] = False
-                        windows = span["start"] + np.flatnonzero(repeated)
-                        change[windows] += 1
-                        change[windows + width] -= 1
-                    gone = np.cumsum(change[:-1]) > 0
-                    out["n_bytes"].append(len(text))
-                    out["n_removed"].append(int(gone.sum()))
-                    out["n_spans"].append(int(np.count_nonzero(gone[1:] & ~gone[:-1]) + (len(gone) > 0 and gone[0])))
-                    out["kept_text"].append(text[~gone].tobytes())
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *(pa.array(v, pa.binary() if k == "kept_text" else pa.int64()) for k, v in out.items())], names=["doc_id", *out])
+                spans = part.column("spans")
+                text = np.repeat(np.arange(len(part)), pc.fill_null(pc.list_value_length(spans), 0).to_numpy(zero_copy_only=False))
+                start, windows = (column.to_numpy() for column in spans.flatten().flatten())
+                start = first[text] + start
+                change = np.bincount(start, minlength=len(data) + 1) - np.bincount(start + windows + width - 1, minlength=len(data) + 1)
+                gone = np.cumsum(change)[:-1] > 0
+                begins = gone.copy()
+                begins[1:] &= ~gone[:-1]
+                edges = first[:-1][first[:-1] < len(data)]
+                begins[edges] = gone[edges]
+                removed, runs = (np.concatenate([[0], np.cumsum(marks)])[first] for marks in (gone, begins))
+                kept, ends = data[~gone], first - removed
+                texts_left = [kept[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])]
+                counts = [pa.array(np.diff(x).astype(np.int64)) for x in (first, removed, runs)]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *counts, pa.array(texts_left, pa.binary())], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_text"])
 
     return texts.join(spans, "doc_id", "left").mapInArrow(remove, f"doc_id {key}, n_bytes long, n_removed long, n_spans long, kept_text binary")
