@@ -34,7 +34,7 @@ from pricewise.llm import textbytes
 from pricewise.llm.scratch import Scratch
 
 ANCHOR = 24
-SLOT_BITS = 24
+SLOT_BITS = 26  # of an anchor's hash; the low bits, as anchors are chosen for small hashes
 GROUPED = 2_000  # distinct segments whose suffixes are ordered together
 COMPARED = 50_000
 
@@ -135,9 +135,9 @@ def remove_repeats(docs: DataFrame, width: int = 100) -> DataFrame:
                 found, n = np.unique(segments(part.column("text"), width)[1], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], names=["anchor", "n"])
 
-    slot = F.shiftrightunsigned("anchor", 64 - SLOT_BITS)
+    slot = F.col("anchor").bitwiseAND(F.lit((1 << SLOT_BITS) - 1))
     repeated = texts.where("doc_id is not null").mapInArrow(anchors, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1")
-    words = repeated.groupBy(F.shiftright(slot, 5).cast("int").alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, int(shiftrightunsigned(anchor, {64 - SLOT_BITS}) & 31))")).alias("bits")).toPandas()
+    words = repeated.groupBy(F.shiftright(slot, 5).cast("int").alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, int(anchor & 31))")).alias("bits")).toPandas()
     marked = np.zeros(1 << (SLOT_BITS - 5), np.int64)  # a fixed-size filter; an anchor it lets through by chance is dropped later
     marked[words.word.to_numpy(np.int64)] = words.bits
     marked = docs.sparkSession.sparkContext.broadcast(marked)
@@ -146,16 +146,16 @@ def remove_repeats(docs: DataFrame, width: int = 100) -> DataFrame:
         for batch in batches:
             for part in textbytes.slices(batch):
                 data, anchor, text, start, count = segments(part.column("text"), width)
-                place = (anchor.view(np.uint64) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+                place = anchor & ((1 << SLOT_BITS) - 1)
                 keep = np.flatnonzero(marked.value[place >> 5] >> (place & 31) & 1)
                 anchor, text, start, count = anchor[keep], text[keep], start[keep], count[keep]
                 first = textbytes.flat(part.column("text"))[1]
-                digests = pa.array([hashlib.md5(data[a:b]).digest() for a, b in zip(start, start + count + width - 1)], pa.binary())
+                digests = pa.array(np.frombuffer(b"".join(hashlib.md5(data[a:b]).digest()[:8] for a, b in zip(start, start + count + width - 1)), np.int64))
                 columns = [part.column("doc_id").take(pa.array(text)), pa.array(start - first[text]), pa.array(count), pa.array(anchor), digests]
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "windows", "anchor", "digest"])
 
     key = docs.schema["doc_id"].dataType.simpleString()
-    places = texts.where("doc_id is not null").mapInArrow(occurrences, f"doc_id {key}, start long, windows long, anchor long, digest binary")
+    places = texts.where("doc_id is not null").mapInArrow(occurrences, f"doc_id {key}, start long, windows long, anchor long, digest long")
     places = scratch.save("places", places)
     distinct = places.groupBy("anchor", "digest").agg(F.min(F.struct("doc_id", "start", "windows")).alias("first"), F.count("*").alias("n"))
     distinct = scratch.save("segments", distinct.select("anchor", "digest", "first.*", "n"))
@@ -185,7 +185,7 @@ def remove_repeats(docs: DataFrame, width: int = 100) -> DataFrame:
     first = F.struct("doc_id", "start")
     across = single.join(single.groupBy("window").agg(F.min(first).alias("first"), F.count("*").alias("n")).where("n > 1"), "window")
     across = across.where(first != F.col("first")).select("doc_id", "start", F.lit(1).cast("long").alias("windows"))
-    copies = places.join(distinct.where("n > 1").select("digest", F.struct("doc_id", "start").alias("first")), "digest")
+    copies = places.join(distinct.where("n > 1").select("anchor", "digest", F.struct("doc_id", "start").alias("first")), ["anchor", "digest"])
     copies = copies.where(first != F.col("first")).select("doc_id", "start", "windows")
     spans = copies.union(within).union(across).groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
 
