@@ -34,7 +34,7 @@ from pricewise.llm import textbytes
 from pricewise.llm.scratch import Scratch
 
 ANCHOR = 24
-SLOT_BITS = 26  # of an anchor's hash; the low bits, as anchors are chosen for small hashes
+SLOT_BITS = 24  # of an anchor's hash; the low bits, as anchors are chosen for small hashes
 GROUPED = 2_000  # distinct segments whose suffixes are ordered together
 COMPARED = 50_000
 
