@@ -10,7 +10,7 @@ id, or further ahead in the same one. All bytes of repeated strings go, wherever
    to bring equal windows together. Each suffix falls into the group of its longest Lyndon prefix, found from right to left
    with pointers to the next smaller suffix. Groups are ordered by their prefixes, and one pass over
    the finished part of the order then places every member, without renaming and recursion.
-   An anchor with more than ``GROUPED`` distinct segments is too much for one task: their windows are grouped
+   An anchor with more than ``LARGEST`` distinct segments is too much for one task: their windows are grouped
    by MD5 in Spark instead.
 3. *Removal.* A segment's later occurrences are repeated as a whole, its first one where the suffix order found
    an earlier place. The documents' repeated runs are then joined and cut out.
@@ -21,7 +21,9 @@ Copies of a segment are merged before segments are shuffled, so a passage that v
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -35,7 +37,8 @@ from pricewise.llm.scratch import Scratch
 
 ANCHOR = 24
 SLOT_BITS = 24  # of an anchor's hash; the low bits, as anchors are chosen for small hashes
-GROUPED = 2_000  # distinct segments whose suffixes are ordered together
+LARGEST = 2_000  # distinct segments of one anchor whose suffixes one task orders
+TOGETHER = 250  # distinct segments, on average, that are ordered at once
 COMPARED = 50_000
 
 
@@ -44,6 +47,7 @@ def suffix_order(text: bytes) -> list[int]:
     n = len(text)
     following = [n] * n  # start of the next smaller suffix, where the longest Lyndon prefix ends
     prefixes = [b""] * n
+    latest, before = [-1] * (n + 1), [-1] * n  # chains of the suffixes whose prefixes end at one place
     for i in range(n - 1, -1, -1):
         end = i + 1
         prefix = text[i:end]
@@ -51,21 +55,20 @@ def suffix_order(text: bytes) -> list[int]:
             end = following[end]
             prefix = text[i:end]
         following[i], prefixes[i] = end, prefix
-    size: dict[bytes, int] = {}
-    for prefix in prefixes:
-        size[prefix] = size.get(prefix, 0) + 1
-    free, total = {}, 0
-    for prefix in sorted(size):
-        free[prefix] = total
-        total += size[prefix]
-    ending: list[list[int]] = [[] for _ in range(n + 1)]
-    for i, end in enumerate(following):
-        ending[end].append(i)
+        before[i], latest[end] = latest[end], i
+    size = Counter(prefixes)
+    groups = sorted(size)
+    number = {prefix: i for i, prefix in enumerate(groups)}
+    group = [number[prefix] for prefix in prefixes]
+    free = [0, *accumulate(size[prefix] for prefix in groups)]
     order = [0] * n
     for rank in range(-1, n):
-        for i in ending[n if rank < 0 else order[rank]]:
-            order[free[prefixes[i]]] = i
-            free[prefixes[i]] += 1
+        i = latest[n if rank < 0 else order[rank]]
+        while i >= 0:
+            place = free[group[i]]
+            order[place] = i
+            free[group[i]] = place + 1
+            i = before[i]
     return order
 
 
@@ -176,11 +179,11 @@ def remove_repeats(docs: DataFrame, width: int = 100) -> DataFrame:
     by_doc = distinct.join(several, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "anchor", "variants")).alias("found"))
     cuts = texts.join(by_doc, "doc_id").mapInArrow(cut, f"doc_id {key}, start long, windows long, anchor long, variants long, segment binary")
     cuts = scratch.save("cuts", cuts)
-    few = cuts.where(F.col("variants") <= GROUPED)
-    groups = few.count() // GROUPED + 1
+    few = cuts.where(F.col("variants") <= LARGEST)
+    groups = few.count() // TOGETHER + 1
     within = few.groupBy(F.pmod("anchor", F.lit(groups)).alias("group")).applyInPandas(lambda _, rows: repeated_runs(rows, width), f"doc_id {key}, start long, windows long")
     shift = F.explode(F.sequence(F.lit(0), F.col("windows").cast("int") - 1)).alias("shift")
-    single = cuts.where(F.col("variants") > GROUPED).select("doc_id", "start", "segment", shift)
+    single = cuts.where(F.col("variants") > LARGEST).select("doc_id", "start", "segment", shift)
     single = single.select("doc_id", (F.col("start") + F.col("shift")).alias("start"), F.unhex(F.md5(F.expr(f"substring(segment, shift + 1, {width})"))).alias("window"))
     first = F.struct("doc_id", "start")
     across = single.join(single.groupBy("window").agg(F.min(first).alias("first"), F.count("*").alias("n")).where("n > 1"), "window")

@@ -111,8 +111,8 @@ def test_packing_holds_every_token_once(docs, rows, nothing):
     assert packing.pack(nothing, file).count() == 0
 
 
-@pytest.mark.parametrize("grouped", [2_000, 1])  # 1: every anchor counts as too much for one task
-def test_repeated_passages(docs, rows, nothing, monkeypatch, grouped):
+@pytest.mark.parametrize("largest", [2_000, 1])  # 1: every anchor counts as too much for one task
+def test_repeated_passages(docs, rows, nothing, monkeypatch, largest):
     rng = random.Random(1)
     for _ in range(300):
         text = bytes(rng.choice(b"ab\xff") for _ in range(rng.randint(0, 20)))
@@ -125,7 +125,7 @@ def test_repeated_passages(docs, rows, nothing, monkeypatch, grouped):
                 gone[start : start + 100] = b"\1" * 100
             seen.add(text[start : start + 100])
         expected[doc_id] = (sum(gone), len(gone.replace(b"\0", b" ").split()), hashlib.sha256(bytes(c for c, g in zip(text, gone) if not g)).hexdigest())
-    monkeypatch.setattr(repeats, "GROUPED", grouped)
+    monkeypatch.setattr(repeats, "LARGEST", largest)
     got = repeats.remove_repeats(docs).collect()
     assert {r["doc_id"]: (r["n_removed"], r["n_spans"], hashlib.sha256(r["kept_text"]).hexdigest()) for r in got} == expected
     assert sum(n for n, _, _ in expected.values()) > 0
