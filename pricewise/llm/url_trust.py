@@ -1,12 +1,13 @@
 """URL filter: rules first, then trust and distrust spread over the graph of hosts.
 
-The longest rule that fits a url decides. Hosts most of whose pages a rule allows are trusted seeds, hosts
-most of whose pages a rule blocks are blocked seeds. Trust flows along links by personalised PageRank;
+The longest rule that fits a url decides. A host is a seed of trust by the share of its pages that a rule
+allows, and a seed of distrust by the share that a rule blocks. Trust flows along links by personalised PageRank;
 distrust flows against them, so a host that links to blocked ones is suspected.
 Pages without a rule are blocked if their host has more distrust than trust.
 
-Edges are absolute links in a page's ``href`` and ``src`` attributes, and each host's tie to
-its parent domain where pages of both are known. All steps are DataFrame operations.
+Edges are absolute links in a page's ``href`` and ``src`` attributes, and the ties of each host to its parent
+domain and on up to the domain of two labels. A domain needs no pages to connect the hosts below it. Suffixes open to
+everyone, such as ``co.uk``, are domains like others. All steps are DataFrame operations.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LINKS = r"""(?i)\b(?:href|src)\s*=\s*["']?(?:https?:)?//([^/?#"'\s<>]+)"""
 DAMPING = 0.85
 STEPS = 12
+LONGEST_HOST = 253  # characters in a valid host name
 
 
 @dataclass(frozen=True)
@@ -49,12 +51,20 @@ def matching_rule(rules: Sequence[Rule]) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("struct<where:string,verdict:string>"))
 
 
+def domain_ties(hosts: DataFrame) -> DataFrame:
+    """(source, target): every host and domain with its parent domain, once; numeric addresses have none."""
+    labels, size = F.split("host", r"\."), F.size(F.split("host", r"\."))
+    name = lambda i: F.array_join(F.slice(labels, i, size), ".")
+    named = hosts.where((F.length("host") <= LONGEST_HOST) & (size > 2) & ~F.col("host").rlike(r"\.[0-9]+(:[0-9]*)?$"))
+    ties = named.select(F.explode(F.transform(F.sequence(F.lit(1), size - 2), lambda i: F.struct(name(i).alias("source"), name(i + 1).alias("target")))).alias("tie"))
+    return ties.select("tie.*").distinct()
+
+
 def host_edges(pages: DataFrame, hosts: DataFrame) -> DataFrame:
     """(source, target, share): each host's outgoing links to other hosts, with shares that add up to 1."""
     links = pages.where("host != ''").select("host", F.explode(F.array_distinct(F.regexp_extract_all("html", F.lit(LINKS), F.lit(1)))).alias("target"))
     links = links.select(F.col("host").alias("source"), F.translate("target", UPPER, LOWER).alias("target"))
-    parents = hosts.select(F.col("host").alias("source"), F.regexp_extract("host", r"^[^.]+\.(.+)$", 1).alias("target"))
-    parents = parents.join(hosts.select(F.col("host").alias("target")), "target").select("source", "target")
+    parents = domain_ties(hosts)
     edges = links.union(parents).union(parents.select("target", "source")).where("source != target").groupBy("source", "target").agg(F.count("*").alias("n"))
     out = edges.groupBy("source").agg(F.sum("n").alias("all"))
     return edges.join(out, "source").select("source", "target", (F.col("n") / F.col("all")).alias("share"))
@@ -72,8 +82,9 @@ def judge(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     back = edges.join(edges.groupBy("target").agg(F.sum("share").alias("all")), "target")
     back = back.select(F.lit("distrust"), F.col("target"), F.col("source"), F.col("share") / F.col("all"))
     edges = scratch.save("edges", forward.union(back))
-    seeds = hosts.where("allowed > 0.5").select(F.lit("trust").alias("kind"), "host").union(hosts.where("blocked > 0.5").select(F.lit("distrust"), "host"))
-    seeds = scratch.save("seeds", seeds.join(seeds.groupBy("kind").agg(F.count("*").alias("n")), "kind").select("kind", "host", (1 / F.col("n")).alias("rank")))
+    shares = F.explode(F.create_map(F.lit("trust"), "allowed", F.lit("distrust"), "blocked")).alias("kind", "part")
+    seeds = hosts.select("host", shares).where("part > 0")
+    seeds = scratch.save("seeds", seeds.join(seeds.groupBy("kind").agg(F.sum("part").alias("all")), "kind").select("kind", "host", (F.col("part") / F.col("all")).alias("rank")))
     ranks = seeds
     for step in range(STEPS if not edges.isEmpty() else 0):
         moved = ranks.join(edges.withColumnRenamed("source", "host"), ["kind", "host"]).select("kind", F.col("target").alias("host"), (F.col("rank") * F.col("share") * DAMPING).alias("rank"))

@@ -207,6 +207,13 @@ def test_url_rules_and_spread_distrust(spark):
     }
 
 
+def test_distrust_reaches_hosts_of_one_domain(spark):
+    urls = ["http://a.farm.net/es/1", "http://a.farm.net/en/1", "http://a.farm.net/en/2", "http://x.b.farm.net/", "http://c.other.net/", "http://10.0.0.1/es/", "http://11.0.0.1/"]
+    pages = spark.createDataFrame([(i, url, "") for i, url in enumerate(urls)], "page_id long, url string, html string")
+    got = {r["page_id"]: r["verdict"] for r in url_trust.judge(pages, [url_trust.Rule("block", "farm.net/es/"), url_trust.Rule("block", "10.0.0.1/")]).collect()}
+    assert got == {0: "block", 1: "block", 2: "block", 3: "block", 4: "allow", 5: "block", 6: "allow"}
+
+
 def test_near_vectors(spark):
     rng = np.random.default_rng(2)
     x = rng.normal(size=(400, 16))
