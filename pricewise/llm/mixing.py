@@ -29,7 +29,8 @@ def word_count(text: str = "text") -> Column:
 def leaf_budgets(supply: DataFrame, levels: Sequence[str], weights: Mapping[str, Mapping[str, float]], share: float, max_epochs: int) -> DataFrame:
     """``supply`` (level columns, tokens) with each leaf's budget in tokens.
 
-    ``weights`` maps a level and its values to weights; other values of such a level have weight 1.
+    ``weights`` maps a level and its values to weights; other values of such a level have weight 1, so an empty
+    mapping weighs all its values equally.
     At a level without weights, children count by their tokens.
     """
     limits = supply.withColumn("limit", F.col("tokens").cast("double") * max_epochs)
@@ -38,7 +39,7 @@ def leaf_budgets(supply: DataFrame, levels: Sequence[str], weights: Mapping[str,
     for level in levels:
         parents, path = path, [*path, level]
         given = weights.get(level)
-        weight = F.coalesce(*(F.when(F.col(level) == value, float(w)) for value, w in given.items()), F.lit(1.0)) if given else F.col("limit")
+        weight = F.col("limit") if given is None else F.coalesce(*(F.when(F.col(level) == value, float(w)) for value, w in given.items()), F.lit(1.0))
         nodes = limits.groupBy(*path).agg(F.sum("limit").alias("limit")).withColumn("weight", weight)
         nodes = nodes.join(budgets, parents) if parents else nodes.join(F.broadcast(budgets))
         family = Window.partitionBy(*parents)

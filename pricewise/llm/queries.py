@@ -15,8 +15,9 @@ from pricewise.llm import byte_model, exact_dedup, mixing, near_dedup, packing,
 from pricewise.llm.labelled import fold
 from pricewise.llm.scratch import Scratch
 
-#: Part of the mixture that each language gets within a form of text; others count as 1.
-MIX_WEIGHTS = {"lang": {"en": 6.0, "de": 1.5, "fr": 1.5, "es": 1.0}}
+#: Part of the mixture that each language gets within a form of text, others counting as 1, and equal parts for the
+#: sources of a language, so that no large source dominates it.
+MIX_WEIGHTS = {"lang": {"en": 4.0, "de": 2.0, "fr": 2.0, "es": 2.0}, "source": {}}
 
 URL_RULES = (
     url_trust.Rule("allow", "com/"),
@@ -91,7 +92,7 @@ def mix_levels() -> dict[str, Column]:
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
-    """How often every document occurs in a mixture of the corpus's size with the target language weights."""
+    """How often every document occurs in a mixture of the corpus's size with the target weights of languages and sources."""
     docs = table(spark, folder, "documents")
     mixed = mixing.mix(docs, mix_levels(), MIX_WEIGHTS)
     return mixed.select("doc_id", "lang", "source", mix_levels()["form"].alias("form"), mixing.word_count().alias("n_tokens"), "copies")

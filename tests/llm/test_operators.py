@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pricewise.llm import byte_model, exact_dedup, mixing, near_dedup, packing, quality, repeats, textbytes, toxicity, url_trust, vector_graph, word_rates
+from pricewise.llm import byte_model, exact_dedup, mixing, near_dedup, packing, quality, queries, repeats, textbytes, toxicity, url_trust, vector_graph, word_rates
 from pricewise.llm.scratch import Scratch
 
 SCHEMA = "doc_id long, text string, lang string, source string, row string, size int"
@@ -194,6 +194,15 @@ def test_mixture_meets_its_weights(spark, nothing):
     assert mixing.mix(nothing, {"lang": F.col("lang")}, weights).count() == 0
 
 
+def test_a_large_source_gets_no_more_than_others(spark):
+    rows = [(i, "word " * 9, "en" if i % 2 else "es", "large" if i % 10 < 6 else f"s{i % 10}") for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    mixed = mixing.mix(docs, queries.mix_levels(), queries.MIX_WEIGHTS).groupBy("lang", "source").agg(F.sum("copies").alias("n")).collect()
+    got = {(r["lang"], r["source"]): r["n"] for r in mixed}
+    want = {("en", "large"): 4000 * 2 / 3 / 3, ("es", "large"): 4000 / 3 / 3}
+    assert all(abs(got[leaf] - n) <= 2 for leaf, n in want.items()) and sum(got.values()) == pytest.approx(4000, abs=6)
+
+
 def test_url_rules_and_spread_distrust(spark):
     pages = [
         (1, "http://Good.com/a?x", '<a href="https://Friend.org/">'), (2, "https://bad.net/en/1", None), (3, "http://friend.org/x#y", ""),
