@@ -79,7 +79,7 @@ def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of every document under the byte model and under word rates; fold 1 is never learned from."""
     docs, scratch = table(spark, folder, "documents"), Scratch(spark)
     training = docs.where(~F.coalesce(fold("doc_id") == 1, F.lit(False)))
-    scores = byte_model.text_scores(docs, byte_model.learn(training, scratch)).select("doc_id", "score")
+    scores = byte_model.text_scores(docs, training, scratch).select("doc_id", "score")
     return word_rates.base_scores(docs, training, scratch).join(scores, "doc_id").select(
         "doc_id", (fold("doc_id") == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )

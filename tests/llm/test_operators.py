@@ -133,10 +133,11 @@ def test_repeated_passages(docs, rows, nothing, monkeypatch, largest):
 
 
 def test_text_scores(docs, rows, nothing):
-    scratch = Scratch(docs.sparkSession)
-    tree = byte_model.learn(docs, scratch)
-    assert np.allclose((10 ** tree.log10.astype(float)).sum(1), 1, atol=1e-3)  # a distribution in every context
-    scores = {r["doc_id"]: r["score"] for r in byte_model.text_scores(docs, tree).collect()}
+    trained = byte_model.grams(docs)
+    every = trained.select(F.explode(F.expr("transform(sequence(0, 255), b -> shiftleft(shiftright(gram, 8), 8) + b)")).alias("gram")).distinct()
+    sums = byte_model.gram_logs(trained, every, Scratch(docs.sparkSession)).groupBy(F.shiftright("gram", 8)).agg(F.sum(F.pow(F.lit(10.0), "log10")).alias("p")).toPandas()
+    assert len(sums) > 256 and np.allclose(sums.p, 1, atol=1e-3)  # a distribution in every context
+    scores = {r["doc_id"]: r["score"] for r in byte_model.text_scores(docs, docs, Scratch(docs.sparkSession)).collect()}
     assert len(scores) == len(rows) and all(s < 0 for s in scores.values())
     counts = Counter(w for r in rows for w in [*(r[1] or "").encode().lower().split(), None])
     total, distinct = sum(counts.values()), len(counts)
@@ -144,11 +145,18 @@ def test_text_scores(docs, rows, nothing):
         words = [*next(x[1] or "" for x in rows if x[0] == r["doc_id"]).encode().lower().split(), None]
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(words), len(words), total)
         assert abs(r["base_score"] - sum(np.log10((counts[w] + 0.5) / (total + 0.5 * (distinct + 1))) for w in words)) < 1e-6
-    empty = byte_model.learn(nothing, Scratch(docs.sparkSession))
-    assert abs(empty.log10[0, 65] + np.log10(256)) < 1e-4
+    empty = byte_model.gram_logs(byte_model.grams(nothing), docs.sparkSession.sql("select 65L as gram"), Scratch(docs.sparkSession))
+    assert abs(empty.first()["log10"] + np.log10(256)) < 1e-4
     assert word_rates.base_scores(nothing, nothing, Scratch(docs.sparkSession)).count() == 0
 
 
+def test_a_context_is_kept_however_large_the_corpus(spark):
+    common = spark.createDataFrame([(0, 600_000)], "gram long, n long").union(spark.sql("select id * 7919 + 1099511627776 as gram, 1000L as n from range(1000)"))
+    rare = int.from_bytes(b"quick!", "big")
+    trained = common.union(spark.createDataFrame([(rare, 10)], "gram long, n long"))
+    assert byte_model.gram_logs(trained, trained, Scratch(spark)).where(F.col("gram") == rare).first()["log10"] > -0.5
+
+
 def _labelled(spark, bad):
     """600 made-up texts; every fifth holds what ``bad`` makes of one of its words."""
     rng = random.Random(11)
