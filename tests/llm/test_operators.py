@@ -157,6 +157,13 @@ def test_a_context_is_kept_however_large_the_corpus(spark):
     assert byte_model.gram_logs(trained, trained, Scratch(spark)).where(F.col("gram") == rare).first()["log10"] > -0.5
 
 
+def test_likelihood_of_rows_with_null_and_repeated_ids(spark, tmp_path):
+    ids = [None, None, 1, 1, 1, 2]
+    spark.createDataFrame([(i, "some text") for i in ids], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = queries.text_likelihood(spark, str(tmp_path)).collect()
+    assert Counter(r["doc_id"] for r in got) == Counter(ids) and all(r["score"] < 0 for r in got)
+
+
 def _labelled(spark, bad):
     """600 made-up texts; every fifth holds what ``bad`` makes of one of its words."""
     rng = random.Random(11)
