@@ -8,6 +8,8 @@
 4. Each member searches its shards: greedily from the shard's medoid, and outwards from its own place
    over all neighbours in range. Cosines in double precision decide every link.
    A link counts only in the home of the vector found, hence once.
+5. A bounded sample of vectors is compared with all others. Each sampled vector that has links gives the part of
+   them found; while the mean is below ``RECALL``, the search is repeated with twice the overlap and slack.
 
 A shard of more than ``PART`` members is dealt into parts, and every part of members searches every part, in a
 task each. Tasks return counts and the components they see, never pairs.
@@ -29,7 +31,9 @@ SHARD = 1_500  # representatives per centroid aimed at
 MAX_CENTROIDS = 2_048
 SAMPLE = 20_000
 DEGREE = 24
-SLACK = 0.05  # the search also passes through vectors this much below the threshold
+RECALL = 0.99
+AUDITED = 2_000  # vectors whose links are checked against all others
+SLACK = 0.05  # at first, the search also passes through vectors this much below the threshold
 
 
 def unit(vectors) -> np.ndarray:
@@ -71,7 +75,7 @@ def pruned_graph(x: np.ndarray, alpha: float = 1.2, block: int = 500) -> np.ndar
     return out
 
 
-def range_search(x: np.ndarray, graph: list[np.ndarray], queries: np.ndarray, own: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+def range_search(x: np.ndarray, graph: list[np.ndarray], queries: np.ndarray, own: np.ndarray, threshold: float, slack: float = SLACK) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (query, vector) with a cosine of at least ``threshold``; ``own`` is a query's place in the graph or -1."""
     sizes = np.array([len(g) for g in graph])
     first, flat = np.cumsum(sizes) - sizes, np.concatenate(graph).astype(np.int64)
@@ -105,13 +109,31 @@ def range_search(x: np.ndarray, graph: list[np.ndarray], queries: np.ndarray, ow
         sims = np.concatenate([np.einsum("ij,ij->i", queries[query[i : i + 200_000]], x[node[i : i + 200_000]]) for i in range(0, len(query), 200_000)] or [np.zeros(0)])
         hit = sims >= threshold
         found.append((query[hit], node[hit]))
-        through = sims >= threshold - SLACK
+        through = sims >= threshold - slack
         query, node = query[through], node[through]
         n = sizes[node]
         query, node = np.repeat(query, n), flat[np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(first[node], n)]
     return np.concatenate([q for q, _ in found]), np.concatenate([v for _, v in found])
 
 
+def true_links(classes: DataFrame, threshold: float) -> DataFrame:
+    """(id, true_links) of a bounded sample of ``classes`` (id, embedding, copies), by comparison with all of them."""
+    asked = classes.orderBy(F.xxhash64("id", F.lit(1))).limit(AUDITED).select("id", "embedding").toPandas()
+    ids, x = asked.id.to_numpy(), unit(asked.embedding) if len(asked) else None
+
+    def compare(frames):
+        links = np.zeros(len(ids), np.int64)
+        for frame in frames:
+            for start in range(0, len(frame) if len(ids) else 0, 1_000):
+                part = frame.iloc[start : start + 1_000]
+                near = (unit(part.embedding) @ x.T >= threshold) & (part.id.to_numpy()[:, None] != ids)
+                links += part.copies.to_numpy() @ near
+        yield pd.DataFrame({"id": ids, "links": links})
+
+    found = classes.select("id", "embedding", "copies").mapInPandas(compare, "id long, links long")
+    return found.groupBy("id").agg(F.sum("links").alias("true_links")).where("true_links > 0")
+
+
 def near_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     """(vec_id, n_links, component_id, kept) of each row of ``vectors`` (vec_id, embedding).
 
@@ -129,58 +151,71 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     sample = classes.orderBy(F.xxhash64("id")).limit(SAMPLE).select("embedding").toPandas()
     centre = centroids(unit(sample.embedding), k) if total else np.zeros((1, 1))
 
-    def assign(frames):
-        for frame in frames:
-            if len(frame):
-                sims = unit(frame.embedding) @ centre.T
-                shards = np.argsort(-sims, axis=1, kind="stable")[:, : min(OVERLAP, k)]
-                yield frame.assign(shards=list(shards.astype(np.int32)))
-
-    dealt = classes.mapInPandas(assign, "embedding array<float>, id long, copies long, shards array<int>")
-    dealt = dealt.select("id", "copies", "embedding", F.posexplode("shards").alias("rank", "shard"))
-    dealt = scratch.save("shards", dealt)
-    parts = dealt.groupBy("shard").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
-    dealt = dealt.join(parts, "shard").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
-
-    def build(frame: pd.DataFrame) -> pd.DataFrame:
-        ids, graph = frame.id.to_numpy(), pruned_graph(unit(frame.embedding))
-        a, b = np.nonzero(graph >= 0)[0], graph[graph >= 0]
-        a, b = np.concatenate([a, b]), np.concatenate([b, a])  # links lead both ways, so that every vector can be reached
-        order = np.argsort(a, kind="stable")
-        return pd.DataFrame({"id": ids, "near": np.split(ids[b[order]], np.searchsorted(a[order], np.arange(1, len(ids))))})
-
-    lists = dealt.groupBy("shard", "part").applyInPandas(build, "id long, near array<long>")
-    lists = scratch.save("lists", lists.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near")))
-    others = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    member = dealt.join(lists, "id")
-    target = member.select("shard", F.col("part").alias("of"), others.alias("by"), F.lit(True).alias("target"), "id", "copies", "embedding", "near", (F.col("rank") == 0).alias("home"))
-    query = dealt.select("shard", others.alias("of"), F.col("part").alias("by"), F.lit(False), "id", "copies", "embedding", F.lit(None), F.lit(False))
-
-    def search(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values("id", kind="stable")
-        targets, queries = frame[frame.target], frame[~frame.target]
-        if not len(targets) or not len(queries):
-            return pd.DataFrame({"id": [], "links": [], "label": []})
-        ids, asked = targets.id.to_numpy(), queries.id.to_numpy()
-        place = lambda wanted: (lambda at: np.where(ids[at] == wanted, at, -1))(np.minimum(np.searchsorted(ids, wanted), len(ids) - 1))
-        graph = [(lambda p: p[p >= 0])(place(near)) for near in targets.near]
-        q, t = range_search(unit(targets.embedding), graph, unit(queries.embedding), place(asked), threshold)
-        q, t = q[asked[q] != ids[t]], t[asked[q] != ids[t]]
-        links = np.bincount(q, targets.copies.to_numpy()[t] * targets.home.to_numpy()[t].astype(bool), minlength=len(asked))
-        nodes = np.unique(np.concatenate([asked, ids]))
-        a, b = np.searchsorted(nodes, asked[q]), np.searchsorted(nodes, ids[t])
-        label, before = np.arange(len(nodes)), None
-        while before is None or (label != before).any():
-            before = label.copy()
-            np.minimum.at(label, a, before[b])
-            np.minimum.at(label, b, before[a])
-            label = label[label]
-        counted = np.zeros(len(nodes), np.int64)
-        counted[np.searchsorted(nodes, asked)] = links
-        return pd.DataFrame({"id": nodes, "links": counted, "label": nodes[label]})
-
-    found = target.union(query).groupBy("shard", "of", "by").applyInPandas(search, "id long, links long, label long")
-    found = scratch.save("found", found.where("links > 0 or id != label"))
+    def links(overlap: int, slack: float) -> DataFrame:
+        """(id, links, label): links and smallest linked id, by shard, of every representative that has any."""
+
+        def assign(frames):
+            for frame in frames:
+                if len(frame):
+                    sims = unit(frame.embedding) @ centre.T
+                    shards = np.argsort(-sims, axis=1, kind="stable")[:, : min(overlap, k)]
+                    yield frame.assign(shards=list(shards.astype(np.int32)))
+
+        dealt = classes.mapInPandas(assign, "embedding array<float>, id long, copies long, shards array<int>")
+        dealt = dealt.select("id", "copies", "embedding", F.posexplode("shards").alias("rank", "shard"))
+        dealt = scratch.save(f"shards-{overlap}", dealt)
+        parts = dealt.groupBy("shard").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
+        dealt = dealt.join(parts, "shard").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+
+        def build(frame: pd.DataFrame) -> pd.DataFrame:
+            ids, graph = frame.id.to_numpy(), pruned_graph(unit(frame.embedding))
+            a, b = np.nonzero(graph >= 0)[0], graph[graph >= 0]
+            a, b = np.concatenate([a, b]), np.concatenate([b, a])  # links lead both ways, so that every vector can be reached
+            order = np.argsort(a, kind="stable")
+            return pd.DataFrame({"id": ids, "near": np.split(ids[b[order]], np.searchsorted(a[order], np.arange(1, len(ids))))})
+
+        lists = dealt.groupBy("shard", "part").applyInPandas(build, "id long, near array<long>")
+        lists = scratch.save(f"lists-{overlap}", lists.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near")))
+        others = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+        member = dealt.join(lists, "id")
+        target = member.select("shard", F.col("part").alias("of"), others.alias("by"), F.lit(True).alias("target"), "id", "copies", "embedding", "near", (F.col("rank") == 0).alias("home"))
+        query = dealt.select("shard", others.alias("of"), F.col("part").alias("by"), F.lit(False), "id", "copies", "embedding", F.lit(None), F.lit(False))
+
+        def search(frame: pd.DataFrame) -> pd.DataFrame:
+            frame = frame.sort_values("id", kind="stable")
+            targets, queries = frame[frame.target], frame[~frame.target]
+            if not len(targets) or not len(queries):
+                return pd.DataFrame({"id": [], "links": [], "label": []})
+            ids, asked = targets.id.to_numpy(), queries.id.to_numpy()
+            place = lambda wanted: (lambda at: np.where(ids[at] == wanted, at, -1))(np.minimum(np.searchsorted(ids, wanted), len(ids) - 1))
+            graph = [(lambda p: p[p >= 0])(place(near)) for near in targets.near]
+            q, t = range_search(unit(targets.embedding), graph, unit(queries.embedding), place(asked), threshold, slack)
+            q, t = q[asked[q] != ids[t]], t[asked[q] != ids[t]]
+            links = np.bincount(q, targets.copies.to_numpy()[t] * targets.home.to_numpy()[t].astype(bool), minlength=len(asked))
+            nodes = np.unique(np.concatenate([asked, ids]))
+            a, b = np.searchsorted(nodes, asked[q]), np.searchsorted(nodes, ids[t])
+            label, before = np.arange(len(nodes)), None
+            while before is None or (label != before).any():
+                before = label.copy()
+                np.minimum.at(label, a, before[b])
+                np.minimum.at(label, b, before[a])
+                label = label[label]
+            counted = np.zeros(len(nodes), np.int64)
+            counted[np.searchsorted(nodes, asked)] = links
+            return pd.DataFrame({"id": nodes, "links": counted, "label": nodes[label]})
+
+        found = target.union(query).groupBy("shard", "of", "by").applyInPandas(search, "id long, links long, label long")
+        return scratch.save(f"found-{overlap}", found.where("links > 0 or id != label"))
+
+    truth = scratch.save("truth", true_links(classes, threshold))
+    overlap, slack = OVERLAP, SLACK
+    while True:
+        found = links(overlap, slack)
+        seen = truth.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
+        recall = seen.agg(F.avg(F.coalesce("links", F.lit(0)) / F.col("true_links"))).first()[0]
+        if recall is None or recall >= RECALL or (overlap >= k and slack >= 2):
+            break
+        overlap, slack = 2 * overlap, 2 * slack
     label = components(found.select(F.col("id").alias("a"), F.col("label").alias("b")), scratch)
     per_class = classes.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left").join(label, "id", "left")
     per_class = per_class.select("embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
