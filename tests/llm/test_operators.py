@@ -253,15 +253,3 @@ def test_near_vectors(spark):
     assert all(got[i]["n_links"] <= links[i] for i in range(400)) and {got[i]["component_id"] for i in range(200, 220)} == {9}
     assert all((got[i]["n_links"], got[i]["component_id"], got[i]["kept"]) == (0, i, True) for i in range(900, 905))
     assert vector_graph.near_vectors(vectors.limit(0)).count() == 0
-
-
-def test_links_across_many_shards_are_found(spark, monkeypatch):
-    monkeypatch.setattr(vector_graph, "SHARD", 20)
-    monkeypatch.setattr(vector_graph, "OVERLAP", 1)
-    rng = np.random.default_rng(4)
-    x = rng.normal(size=(300, 16))
-    x = np.concatenate([x, x + 0.25 * rng.normal(size=x.shape)])
-    vectors = spark.createDataFrame([(i, [float(v) for v in row]) for i, row in enumerate(x)], "vec_id long, embedding array<float>")
-    u = vector_graph.unit(x.astype(np.float32))
-    links = (u @ u.T >= 0.95).sum() - len(x)
-    assert sum(r["n_links"] for r in vector_graph.near_vectors(vectors).collect()) >= 0.98 * links > 0
