@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewise.llm import byte_model, exact_dedup, mixing, near_dedup, packing, quality, repeats, toxicity, url_trust, vector_graph, word_rates
+from pricewise.llm import byte_model, exact_dedup, mixing, near_dedup, packing, passage_graph, quality, repeats, toxicity, url_trust, vector_graph, word_rates
 from pricewise.llm.labelled import fold
 from pricewise.llm.scratch import Scratch
 
@@ -115,3 +115,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes of every document that lie in 100-byte strings seen earlier, and a digest of what is left."""
     left = repeats.remove_repeats(table(spark, folder, "documents"), 100)
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that lie in runs of 20 words seen earlier, and a digest of the words left."""
+    left = passage_graph.remove_passages(table(spark, folder, "documents"), 20)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))

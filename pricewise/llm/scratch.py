@@ -6,8 +6,10 @@ Writing a table cuts lineage: an executor lost later costs a reread, not a rerun
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from pricewise.sources.workspace import shared_dir
 
@@ -20,11 +22,15 @@ class Scratch:
         self.root = f"{shared_dir(spark)}/pricewise-llm/{uuid.uuid4().hex}"
         self.saved: set[str] = set()
 
-    def save(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write the rows as Parquet and return them as read back."""
-        rows.write.option("compression", "zstd").parquet(f"{self.root}/{name}")
+    def save(self, name: str, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Write the rows as Parquet, in a folder for each value of the columns ``by``, and return them as read back."""
+        rows.write.option("compression", "zstd").partitionBy(*by).parquet(f"{self.root}/{name}")
         self.saved.add(name)
-        return self.spark.read.schema(rows.schema).parquet(f"{self.root}/{name}")
+        return self.read(name, rows.schema)
+
+    def read(self, name: str, schema: StructType | str) -> DataFrame:
+        """A saved table, or several that were saved as ``name/<column>=<value>``."""
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
 
     def drop(self, name: str) -> None:
         """Delete a table that this run saved and no longer reads."""
