@@ -30,8 +30,7 @@ from pricewise.llm.scratch import Scratch
 
 ANCHOR = 8
 FILTER_BITS = 27
-
-DIGESTS = pa.list_(pa.struct([("start", pa.int64()), ("words", pa.int64()), ("digest", pa.binary())]))
+BLOCK = 2048  # words of 64 bits that reach the driver in one row
 
 
 def _spans_of_words(sums: np.ndarray, words: int) -> np.ndarray:
@@ -72,14 +71,26 @@ def paths(texts: pa.Array, width: int) -> tuple[np.ndarray, ...]:
 
 
 def _slot(column: str) -> Column:
-    return F.col(column).bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
-
-
-def _bits(rows: DataFrame, wanted: Column) -> np.ndarray:
-    """A filter of a fixed size: the bits of the slots of all wanted rows."""
-    words = rows.where(wanted).groupBy(F.shiftright("slot", 6).cast("int").alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, int(slot & 63))")).alias("bits")).toPandas()
-    out = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    out[words.word.to_numpy(np.int64)] = words.bits
+    return F.col(column).bitwiseAND(F.lit((1 << FILTER_BITS) - 1)).alias("slot")
+
+
+def _filters(rows: DataFrame, *wanted: Column) -> list[np.ndarray]:
+    """Filters of a fixed size: for each condition, the bits of the slots of its rows."""
+    bit = F.expr("shiftleft(1L, int(slot & 63))")
+    words = rows.groupBy(F.shiftright("slot", 6).alias("word")).agg(*(F.bit_or(F.when(w, bit).otherwise(F.lit(0).cast("long"))).alias(f"f{i}") for i, w in enumerate(wanted)))
+    names = [f"f{i}" for i in range(len(wanted))]
+
+    def pack(part: pa.Table) -> pa.Table:
+        out, at = np.zeros((len(names), BLOCK), np.int64), part.column("word").to_numpy()
+        for i, name in enumerate(names):
+            out[i, at % BLOCK] = part.column(name).to_numpy()
+        return pa.table({"block": [int(at[0]) // BLOCK], **{name: [out[i].tobytes()] for i, name in enumerate(names)}})
+
+    blocks = words.groupBy(F.shiftright("word", BLOCK.bit_length() - 1).alias("block")).applyInArrow(pack, "block long, " + ", ".join(f"{n} binary" for n in names))
+    out = [np.zeros((1 << FILTER_BITS) // 64, np.int64) for _ in names]
+    for row in blocks.collect():
+        for bits, packed in zip(out, row[1:]):
+            bits[row[0] * BLOCK : (row[0] + 1) * BLOCK] = np.frombuffer(packed, np.int64)
     return out
 
 
@@ -100,8 +111,8 @@ def repeated_spans(docs: DataFrame, width: int, scratch: Scratch) -> DataFrame:
 
     anchors = texts.mapInArrow(find_anchors, "anchor long, path int").groupBy("anchor")
     anchors = anchors.agg(F.count("*").alias("n"), F.min("path").alias("low"), F.max("path").alias("high")).where("n > 1")
-    anchors = scratch.save("anchors", anchors.select(_slot("anchor").alias("slot"), (F.col("low") != F.col("high")).alias("branches")))
-    filters = docs.sparkSession.sparkContext.broadcast((_bits(anchors, F.lit(True)), _bits(anchors, F.col("branches"))))
+    anchors = scratch.save("anchors", anchors.select(_slot("anchor"), (F.col("low") != F.col("high")).alias("branches")))
+    filters = docs.sparkSession.sparkContext.broadcast(_filters(anchors, F.lit(True), F.col("branches")))
 
     def find_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         repeated, branches = filters.value
@@ -125,25 +136,24 @@ def repeated_spans(docs: DataFrame, width: int, scratch: Scratch) -> DataFrame:
         F.min("doc_id").alias("from_doc"), F.min_by("start", F.when(~F.col("again"), F.col("doc_id"))).alias("from_start"), F.count("*").alias("n")
     )
     later = edges.join(first.where("n > 1").drop("n"), "edge").where("doc_id != from_doc or start != from_start")
-    side = Window.partitionBy("doc_id", "from_doc", F.col("from_start") - F.col("start")).orderBy("start")
-    end = F.max(F.col("start") + F.col("windows")).over(side.rowsBetween(Window.unboundedPreceding, -1))
-    later = later.withColumn("opens", F.coalesce(F.col("start") > end, F.lit(True)).cast("int")).withColumn("span", F.sum("opens").over(side))
-    spans = later.groupBy("doc_id", "from_doc", (F.col("from_start") - F.col("start")).alias("shift"), "span").agg(
-        F.min("start").alias("start"), (F.max(F.col("start") + F.col("windows")) + width - 1 - F.min("start")).alias("words")
-    )
+    later = later.select("doc_id", "from_doc", (F.col("from_start") - F.col("start")).alias("shift"), "start", (F.col("start") + F.col("windows")).alias("end"))
+    side = Window.partitionBy("doc_id", "from_doc", "shift").orderBy("start")
+    before = F.max("end").over(side.rowsBetween(Window.unboundedPreceding, -1))
+    later = later.withColumn("opens", F.coalesce(F.col("start") > before, F.lit(True)).cast("int")).withColumn("span", F.sum("opens").over(side))
+    spans = later.groupBy("doc_id", "from_doc", "shift", "span").agg(F.min("start").alias("start"), (F.max("end") + width - 1 - F.min("start")).alias("words"))
     return scratch.save("spans", spans.select("doc_id", "start", "words", "from_doc", (F.col("start") + F.col("shift")).alias("from_start")))
 
 
-def _cut(text: bytes, places: list[dict]) -> tuple[int, int, bytes, list[dict]]:
+def _cut(text: bytes, places: list[dict]) -> tuple[int, int, bytes, list[bytes]]:
     """Number of words, of those removed, the words left, and a digest of each place."""
     words = text.split()
     change = np.zeros(len(words) + 1, np.int64)
     for place in places:
-        if place["copy"]:
+        if place["from_doc"] is not None:
             change[place["start"]] += 1
             change[place["start"] + place["words"]] -= 1
     left = [words[i] for i in np.flatnonzero(np.cumsum(change[:-1]) == 0)] if places else words
-    digests = [{"start": p["start"], "words": p["words"], "digest": hashlib.md5(b" ".join(words[p["start"] : p["start"] + p["words"]])).digest()} for p in places]
+    digests = [hashlib.md5(b" ".join(words[place["start"] : place["start"] + place["words"]])).digest() for place in places]
     return len(words), len(words) - len(left), b" ".join(left), digests
 
 
@@ -155,8 +165,8 @@ def remove_passages(docs: DataFrame, width: int = 20) -> DataFrame:
     """
     scratch, key = Scratch(docs.sparkSession), docs.schema["doc_id"].dataType.simpleString()
     spans = repeated_spans(docs, width, scratch)
-    ids = spans.select("doc_id").union(spans.select("from_doc")).select(F.xxhash64("doc_id").alias("id")).select(_slot("id").alias("slot"))
-    touched = docs.sparkSession.sparkContext.broadcast(_bits(ids, F.lit(True)))
+    ids = spans.select("doc_id").union(spans.select("from_doc")).select(F.xxhash64("doc_id").alias("id")).select(_slot("id"))
+    touched = docs.sparkSession.sparkContext.broadcast(_filters(ids, F.lit(True))[0])
     rows, result = docs.select("doc_id", "text", F.xxhash64("doc_id").alias("id")), f"doc_id {key}, n_words long, n_removed long, kept_text string"
 
     def chosen(batch: pa.RecordBatch, with_spans: bool) -> pa.RecordBatch:
@@ -169,26 +179,29 @@ def remove_passages(docs: DataFrame, width: int = 20) -> DataFrame:
     def cut(part: pa.RecordBatch, places: list) -> pa.RecordBatch:
         done = [_cut(text or b"", of or []) for text, of in zip(part.column("text").cast(pa.binary()).to_pylist(), places)]
         n_words, n_removed, left, digests = zip(*done) if done else ((),) * 4
-        columns = [part.column("doc_id"), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(left, pa.binary()).cast(pa.string()), pa.array(digests, DIGESTS)]
+        columns = [part.column("doc_id"), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(left, pa.binary()).cast(pa.string()), pa.array(digests, pa.list_(pa.binary()))]
         return pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_words", "n_removed", "kept_text", "digests"])
 
     def cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (cut(part, part.column("places").to_pylist()) for batch in batches for part in textbytes.slices(batch))
+        for batch in batches:
+            for part in textbytes.slices(batch):
+                yield cut(part, part.column("places").to_pylist()).append_column("places", part.column("places"))
 
     def keep_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in textbytes.slices(chosen(batch, False)):
                 yield cut(part, [None] * part.num_rows).select(["doc_id", "n_words", "n_removed", "kept_text"])
 
-    texts, turn, own = rows.mapInArrow(with_spans, f"doc_id {key}, text string"), 0, ["doc_id", "start", "words"]
+    texts, turn = rows.mapInArrow(with_spans, f"doc_id {key}, text string"), 0
     while True:
-        places = spans.select(*own, F.lit(True).alias("copy")).union(spans.select("from_doc", "from_start", "words", F.lit(False))).distinct()
-        places = scratch.save(f"places-{turn}", places.groupBy("doc_id").agg(F.collect_list(F.struct("start", "words", "copy")).alias("places")))
-        done = scratch.save(f"cut-{turn}", texts.join(places, "doc_id", "left").mapInArrow(cut_spans, f"{result}, digests array<struct<start: long, words: long, digest: binary>>"))
-        read = done.select("doc_id", F.explode("digests").alias("at")).select("doc_id", "at.*").distinct()
-        source = read.toDF("from_doc", "from_start", "words", "source")
-        wrong = spans.join(read, own).join(source, ["from_doc", "from_start", "words"]).where("digest != source")
-        wrong = scratch.save(f"wrong-{turn}", wrong.select(*own, "from_doc", "from_start").distinct())
+        sources = spans.select(F.col("from_doc").alias("doc_id"), F.col("from_start").alias("start"), "words", F.lit(None).alias("from_doc"), F.lit(None).alias("from_start"))
+        places = spans.select(sources.columns).union(sources.distinct()).groupBy("doc_id").agg(F.collect_list(F.struct(sources.columns[1:])).alias("places"))
+        joined = texts.join(places, "doc_id", "left")
+        done = scratch.save(f"cut-{turn}", joined.mapInArrow(cut_spans, f"{result}, digests array<binary>, places {joined.schema['places'].dataType.simpleString()}"))
+        read = done.select("doc_id", F.explode(F.arrays_zip("places", "digests")).alias("at")).select("doc_id", "at.places.*", "at.digests")
+        source = read.where("from_doc is null").select(F.col("doc_id").alias("from_doc"), F.col("start").alias("from_start"), "words", F.col("digests").alias("source")).distinct()
+        wrong = read.where("from_doc is not null").join(source, ["from_doc", "from_start", "words"]).where("digests != source")
+        wrong = scratch.save(f"wrong-{turn}", wrong.select(spans.columns))
         if wrong.isEmpty():
-            return done.drop("digests").union(rows.mapInArrow(keep_all, result))
-        spans, turn = spans.join(wrong, [*own, "from_doc", "from_start"], "left_anti"), turn + 1  # different words with equal hashes
+            return done.select("doc_id", "n_words", "n_removed", "kept_text").union(rows.mapInArrow(keep_all, result))
+        spans, turn = spans.join(wrong, spans.columns, "left_anti"), turn + 1  # different words with equal hashes
