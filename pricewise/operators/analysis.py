@@ -1,6 +1,6 @@
 """Price analysis over priced sale rows: the rule with observed demand, how
-often each branch fires, recommendations below cost, adjustment to
-competing prices, and the revenue-maximising price per product.
+often each branch fires, recommendations below cost, and the
+revenue-maximising price per product.
 """
 
 from __future__ import annotations
@@ -8,7 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewise.functions.calendar import parse_sale_date
 from pricewise.functions.columns import nan_to_null
 from pricewise.functions.pricing import DEFAULT_POLICY, PricePolicy, recommended_price
 from pricewise.functions.rounding import round_cents_exact
@@ -75,73 +74,6 @@ def below_cost(priced: DataFrame) -> DataFrame:
     )
 
 
-def competitor_prices(sales: DataFrame, period: str = "week") -> DataFrame:
-    """Competing price of each product, store and period: the mean shelf price
-    of the same product at the *other* stores in the same period.
-
-    Sums and counts per (product, period) and per (product, period, store) are
-    both partial aggregates; the other stores' mean is their difference, so no
-    store is ever paired with every other store.
-    """
-    p = nan_to_null("current_price")
-    rows = sales.select(
-        "product_id",
-        "store_id",
-        F.trunc(parse_sale_date("date"), period).alias("period_start"),
-        p.alias("__p"),
-    ).where(F.col("__p").isNotNull() & (F.col("__p") > 0) & F.col("period_start").isNotNull())
-    per_store = rows.groupBy("product_id", "period_start", "store_id").agg(
-        F.sum("__p").alias("__ps"), F.count(F.lit(1)).alias("__pn")
-    )
-    per_product = per_store.groupBy("product_id", "period_start").agg(
-        F.sum("__ps").alias("__ts"), F.sum("__pn").alias("__tn"), F.count(F.lit(1)).alias("__stores")
-    )
-    joined = per_store.join(per_product, ["product_id", "period_start"], "inner")
-    others = F.col("__tn") - F.col("__pn")
-    return joined.where(others > 0).select(
-        "product_id",
-        "store_id",
-        "period_start",
-        ((F.col("__ts") - F.col("__ps")) / others).alias("competitor_price"),
-        (F.col("__stores") - 1).alias("competitor_stores"),
-    )
-
-
-def adjust_to_competition(priced: DataFrame, competitors: DataFrame, band: float = 0.05, period: str = "week") -> DataFrame:
-    """Keep each recommendation within +-``band`` of the competing price.
-
-    A recommendation above ``competitor * (1 + band)`` is lowered to it and one
-    below ``competitor * (1 - band)`` raised to it, then rounded to cents.
-    Rows without a competing price keep their recommendation.
-    """
-    keyed = priced.withColumn("period_start", F.trunc(F.col("date"), period))
-    comp = competitors.select(
-        F.col("product_id").alias("__k_pid"),
-        F.col("store_id").alias("__k_sid"),
-        F.col("period_start").alias("__k_period"),
-        "competitor_price",
-        "competitor_stores",
-    )
-    cond = (
-        (keyed["product_id"] == comp["__k_pid"])
-        & (keyed["store_id"] == comp["__k_sid"])
-        & (keyed["period_start"] == comp["__k_period"])
-    )
-    out = keyed.join(comp, cond, "left").drop("__k_pid", "__k_sid", "__k_period")
-    rec, c = F.col("recommended_price"), F.col("competitor_price")
-    upper, lower = c * F.lit(1.0 + band), c * F.lit(1.0 - band)
-    clamped = F.when(c.isNull() | rec.isNull(), rec).otherwise(F.least(F.greatest(rec, lower), upper))
-    return out.withColumn("__adj", clamped).withColumn(
-        "adjusted_price", F.when(c.isNull(), rec).otherwise(round_cents_exact("__adj"))
-    ).withColumn(
-        "adjustment",
-        F.when(c.isNull() | rec.isNull(), F.lit("no_competitor"))
-        .when(rec > upper, F.lit("lowered"))
-        .when(rec < lower, F.lit("raised"))
-        .otherwise(F.lit("within_band")),
-    ).drop("__adj")
-
-
 def revenue_maximizing_prices(sales: DataFrame) -> DataFrame:
     """The price that maximises expected revenue per product, from a linear
     demand curve fitted to the product's own sales.

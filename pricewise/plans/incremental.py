@@ -19,6 +19,9 @@ resulting feature rows by ``sale_id``:
   while both are unchanged, so rows that reach a period already processed
   are picked up.  Repeating an upsert yields the same rows.
 
+Catalog and elasticity change between runs. A digest per product of both tables is kept, and each run first builds anew the
+processed sales of every product whose digest is no longer the same.
+
 Copies of one sale_id are identical, so a re-sent sale replaces itself
 instead of adding rows, and all join copies of a sale stay together.
 """
@@ -119,6 +122,27 @@ def _merge_into(spark: SparkSession, table_path: str, rows: DataFrame) -> None:
     )
 
 
+def _dimension_digests(catalog: DataFrame, elasticity: DataFrame) -> DataFrame:
+    """(product_id, digest) over all catalog and elasticity rows of each product, in any order."""
+    rows = catalog.select("product_id", F.xxhash64(F.lit("catalog"), *catalog.columns).alias("h"))
+    rows = rows.union(elasticity.select("product_id", F.xxhash64(F.lit("elasticity"), *elasticity.columns)))
+    return rows.groupBy("product_id").agg(F.sum(F.col("h").cast("decimal(20,0)")).cast("string").alias("digest"))
+
+
+def _redo_changed_products(spark: SparkSession, table_path: str, digests_path: str, done: set, unit: str, sales, catalog, elasticity) -> None:
+    """Build the processed sales anew for products whose catalog or elasticity rows have changed, and note the present ones."""
+    now = _dimension_digests(catalog, elasticity)
+    if done:
+        before = spark.read.parquet(digests_path) if table_written(spark, digests_path) else now.limit(0)
+        changed = now.alias("now").join(before.alias("before"), "product_id", "full").where(~F.col("now.digest").eqNullSafe(F.col("before.digest")))
+        changed = changed.select("product_id").checkpoint(eager=True)
+        if not changed.isEmpty():
+            start = F.date_trunc(unit, F.col("loaded_at").cast("timestamp")).cast("timestamp_ntz")
+            stale = sales.where(start.isin([load[0] for load in done])).join(changed, "product_id", "left_semi").dropDuplicates(["sale_id"])
+            upsert_features(spark, table_path, build_features(stale, catalog, elasticity).select(*FEATURE_DATASET.fieldNames()))
+    now.checkpoint(eager=True).write.mode("overwrite").parquet(digests_path)
+
+
 def refresh_features(
     spark: SparkSession,
     root: str,
@@ -128,8 +152,8 @@ def refresh_features(
     loads_per_commit: int = 1,
     max_loads: int | None = None,
 ) -> int:
-    """Process every new or grown load into the feature table; return how many
-    loads were processed.
+    """Bring products with changed catalog or elasticity rows up to date, then process every
+    new or grown load into the feature table; return how many loads were processed.
 
     Pending loads are taken oldest first, ``loads_per_commit`` of them per
     upsert (a catch-up after a long stop commits several loads at once; in
@@ -139,6 +163,7 @@ def refresh_features(
     catalog = read_raw(spark, root, "product_catalog")
     elasticity = read_raw(spark, root, "price_elasticity")
     done = recorded_loads(spark, progress_path)
+    _redo_changed_products(spark, table_path, f"{progress_path}_dimensions", done, unit, sales, catalog, elasticity)
     pending = [p for p in _load_periods(sales, unit) if p not in done]
     if max_loads is not None:
         pending = pending[:max_loads]

@@ -8,16 +8,19 @@ outputs its step calls for to the workspace of that folder (see
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewise.operators import analysis, cleaning, forecasts, freshness, joins, reports
+from pricewise.functions.pricing import recommended_price
+from pricewise.operators import analysis, cleaning, competition, demand_history, forecasts, freshness, joins, reports, stock_plan
 from pricewise.operators import model as demand
+from pricewise.operators.drift import feature_drift
 from pricewise.operators.features import build_features, build_master
 from pricewise.plans import batch, incremental, streams
-from pricewise.sources.schemas import FEATURE_DATASET, LIVE_PRICE_LOG
+from pricewise.sources.schemas import COMPETITOR_PRICES, FEATURE_DATASET, LIVE_PRICE_LOG, PRICE_ELASTICITY
 from pricewise.sources.tables import (
     load_raw_tables,
     read_or,
@@ -224,6 +227,47 @@ def forecast_price_recommendations(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def build_demand_features(spark: SparkSession, root: str) -> DataFrame:
+    """Write and return the weekly demand history of every product and store."""
+    path = workspace_for(spark, root).table("demand_features")
+    write_parquet(demand_history.demand_features(read_raw(spark, root, "sales_transactions")), path)
+    return read_table(spark, path)
+
+
+def issue_weekly_demand_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """Backtest weekly demand on the last eight weeks, issue forecasts for the next eight and return both.
+
+    The forecasts are added to the issued ones with their version and time; the backtest's mean absolute error is logged and
+    written beside that of always predicting the mean.
+    """
+    ws, sales = workspace_for(spark, root), read_raw(spark, root, "sales_transactions")
+    write_parquet(demand_history.weekly_demand(sales), ws.table("weekly_demand"))
+    weekly, last = read_table(spark, ws.table("weekly_demand")), demand_history.latest_week(sales)
+    if last is None:
+        return spark.createDataFrame([], "product_id long, store_id long, week_start date, actual_units double, predicted_units double")
+    path = ws.table("weekly_forecasts")
+    write_parquet(demand_history.weekly_forecasts(weekly, last), path)
+    forecasts_made = read_table(spark, path)
+    known = weekly.where(F.col("week_start") <= F.lit(last - dt.timedelta(weeks=8)))
+    mean = known.agg(F.try_divide(F.sum("units"), F.sum("n_sales"))).first()[0]
+    error = lambda guess: F.avg(F.abs(F.col("actual_units") - guess))
+    write_parquet(forecasts_made.agg(error(F.col("predicted_units")).alias("mae"), error(F.lit(mean).cast("double")).alias("baseline_mae")), ws.table("forecast_backtest"))
+    report = read_table(spark, ws.table("forecast_backtest")).first()
+    LOG.info("weekly demand: backtest MAE %s, %s for the mean of earlier sales", report["mae"], report["baseline_mae"])
+    issued = forecasts_made.where(F.col("week_start") > F.lit(last)).select(
+        "product_id", "store_id", "week_start", "predicted_units", F.lit("weekly-demand-1").alias("model_version"), F.localtimestamp().alias("issued_at")
+    )
+    issued.write.mode("append").parquet(ws.table("issued_forecasts"))
+    return forecasts_made
+
+
+def estimate_price_elasticity(spark: SparkSession, root: str) -> DataFrame:
+    """Estimate every product's price elasticity and write it as an elasticity table, which the pricing jobs read."""
+    path = table_path(workspace_for(spark, root).table("estimated"), "price_elasticity")
+    write_parquet(demand_history.estimated_elasticity(read_raw(spark, root, "sales_transactions")), path)
+    return read_table(spark, path, PRICE_ELASTICITY)
+
+
 # ---------------------------------------------------------------- price analysis
 
 
@@ -240,20 +284,29 @@ def below_cost_recommendations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def competitor_price_adjustment(spark: SparkSession, root: str) -> DataFrame:
-    """Observed-demand recommendations kept within 5% of the same product's
-    mean shelf price at the other stores in the same week."""
-    sales = read_raw(spark, root, "sales_transactions")
-    features = _features(spark, root)
-    priced = analysis.price_with_observed_demand(features).join(
-        features.select("sale_id", "date").dropDuplicates(["sale_id"]), "sale_id", "left"
-    )
-    adjusted = analysis.adjust_to_competition(priced, analysis.competitor_prices(sales))
-    return adjusted.select(
+    """Observed-demand recommendations kept within 5% of the latest price seen at a competitor before the sale."""
+    priced = recommended_price(_features(spark, root), demand="units_sold")
+    observations = read_table(spark, table_path(root, "competitor_prices"), COMPETITOR_PRICES)
+    return competition.adjust_to_competition(priced, observations).select(
         "sale_id", "product_id", "store_id", "date", "current_price", "recommended_price",
-        "competitor_price", "competitor_stores", "adjusted_price", "adjustment",
+        "competitor", "observed_at", "competitor_price", "adjusted_price", "adjustment",
     )
 
 
+def limited_stock_price_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Plan prices over the forecast weeks for the stock at hand, write the best price for every week and remaining stock, and
+    return each product and store's first price and expected revenue."""
+    raw = [read_raw(spark, root, name) for name in ("demand_forecast", "product_catalog", "price_elasticity", "sales_transactions")]
+    path = workspace_for(spark, root).table("stock_price_plan")
+    write_parquet(stock_plan.stock_price_plan(spread(stock_plan.planning_inputs(*raw))), path)
+    return read_table(spark, path).drop("plan")
+
+
+def price_rule_revenue_impact(spark: SparkSession, root: str) -> DataFrame:
+    """What past sales would have brought at the price rule's prices, per department and month."""
+    return stock_plan.rule_revenue_impact(read_raw(spark, root, "sales_transactions"), read_raw(spark, root, "price_elasticity"))
+
+
 def revenue_maximizing_price(spark: SparkSession, root: str) -> DataFrame:
     return analysis.revenue_maximizing_prices(read_raw(spark, root, "sales_transactions"))
 
@@ -426,6 +479,19 @@ def publish_sales_as_events(spark: SparkSession, root: str) -> DataFrame:
     return read_published(spark.read.text(path))
 
 
+def live_hourly_product_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions, average price and lowest stock per product and hour, kept current from the topic as a checkpointed stream."""
+    ws = workspace_for(spark, root)
+    out = ws.stream("hourly_activity")
+    streams.run_hourly_activity(streams.message_stream(spark, root), out, ws.checkpoint("hourly_activity"))
+    return streams.read_hourly_activity(spark, out)
+
+
+def live_feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far the distribution of each model input in live events lies from that in the training data."""
+    return feature_drift(demand.labelled(_features(spark, root)), event_feature_enrichment(spark, root), demand.DEMAND_FEATURES)
+
+
 def message_delivery_lag(spark: SparkSession, root: str) -> DataFrame:
     """Valid live messages by how long after their event time they reached the broker."""
     messages = spread(read_raw(spark, root, "transaction_messages"))

@@ -307,11 +307,8 @@ SPLIT = """
 drawn AS (
   SELECT *, CAST(('0x' || substr(md5(CAST(sale_id AS VARCHAR) || ':42'), 1, 8)) AS UBIGINT) AS draw
   FROM features WHERE units_sold IS NOT NULL),
-cutoff AS (
-  SELECT draw AS t FROM drawn ORDER BY draw
-  LIMIT 1 OFFSET (SELECT CAST(ceil(0.2 * count(*)) AS BIGINT) - 1 FROM drawn)),
 split AS (
-  SELECT * EXCLUDE (draw), CASE WHEN draw <= (SELECT t FROM cutoff) THEN 'test' ELSE 'train' END AS subset
+  SELECT * EXCLUDE (draw), CASE WHEN row_number() OVER (ORDER BY draw) <= ceil(0.2 * count(*) OVER ()) THEN 'test' ELSE 'train' END AS subset
   FROM drawn)"""
 
 TRAIN_TEST_SPLIT_SQL = BASE + "," + SPLIT + "\nSELECT sale_id, subset FROM split"
@@ -411,6 +408,50 @@ SELECT CAST(date_trunc('month', CAST(loaded_at AS DATE)) AS DATE) AS load_month,
        min(CAST(substr(date, 1, 10) AS DATE)) AS earliest_sale_date
 FROM sales_transactions GROUP BY ALL"""
 
+_USED_SALES = """
+used AS (
+  SELECT DISTINCT sale_id, product_id, store_id, CAST(substr(date, 1, 10) AS DATE) AS sold_on,
+         CAST(date_trunc('week', CAST(substr(date, 1, 10) AS DATE)) AS DATE) AS week_start, units_sold, NAN_NULL(current_price) AS current_price
+  FROM sales_transactions WHERE date IS NOT NULL AND units_sold IS NOT NULL)"""
+
+DEMAND_FEATURES_SQL = f"""
+WITH {_USED_SALES},
+weeks AS (
+  SELECT product_id, store_id, CAST(unnest(generate_series(min(week_start), (SELECT max(week_start) FROM used), INTERVAL 7 DAY)) AS DATE) AS week_start
+  FROM used GROUP BY product_id, store_id),
+filled AS (
+  SELECT w.*, count(u.sale_id) AS n_sales, CAST(coalesce(sum(u.units_sold), 0) AS BIGINT) AS units, avg(u.current_price) AS avg_price
+  FROM weeks w LEFT JOIN used u USING (product_id, store_id, week_start) GROUP BY ALL)
+SELECT f.*, a.units AS units_last_week,
+       (SELECT CASE WHEN count(*) = 4 THEN avg(b.units) END FROM filled b WHERE b.product_id = f.product_id AND b.store_id = f.store_id
+          AND b.week_start < f.week_start AND b.week_start >= f.week_start - INTERVAL 28 DAY) AS units_avg_4_weeks,
+       y.units AS units_last_year
+FROM filled f
+LEFT JOIN filled a ON a.product_id = f.product_id AND a.store_id = f.store_id AND a.week_start = f.week_start - INTERVAL 7 DAY
+LEFT JOIN filled y ON y.product_id = f.product_id AND y.store_id = f.store_id AND y.week_start = f.week_start - INTERVAL 364 DAY"""
+
+PRICE_ELASTICITY_SQL = f"""
+WITH {_USED_SALES},
+priced AS (SELECT * FROM used WHERE units_sold > 0 AND current_price > 0 AND isfinite(current_price))
+SELECT product_id, round(regr_slope(ln(units_sold), ln(current_price)), 4) AS avg_price_elasticity,
+       CAST(count(DISTINCT week_start) AS INTEGER) AS n_weeks, (SELECT max(sold_on) FROM priced) AS estimated_on
+FROM priced GROUP BY product_id HAVING count(DISTINCT current_price) > 1"""
+
+PRICE_RULE_REVENUE_IMPACT_SQL = f"""
+WITH latest AS (
+  SELECT product_id, arg_min(e, (-epoch(CAST(estimated_on AS TIMESTAMP)), -n_weeks, e)) AS e
+  FROM (SELECT *, avg_price_elasticity AS e FROM price_elasticity WHERE isfinite(avg_price_elasticity)) GROUP BY product_id),
+used AS (
+  SELECT s.*, coalesce(l.e, 0) AS e FROM (SELECT DISTINCT * FROM sales_transactions) s LEFT JOIN latest l USING (product_id)
+  WHERE date IS NOT NULL AND units_sold IS NOT NULL AND isfinite(cost_price) AND isfinite(current_price) AND current_price > 0),
+ruled AS (SELECT *, {_price_rule("current_price", "units_sold", "inventory_level", "e")} AS raw_price FROM used),
+priced AS (SELECT *, {_cents("raw_price")} AS new_price FROM ruled),
+moved AS (SELECT *, units_sold * pow(new_price / current_price, e) AS new_units FROM priced WHERE new_price <> 0)
+SELECT department, CAST(date_trunc('month', CAST(substr(date, 1, 10) AS DATE)) AS DATE) AS month, count(*) AS n_sales,
+       sum(current_price * units_sold) AS revenue, sum(new_price * new_units) AS new_revenue,
+       sum((current_price - cost_price) * units_sold) AS profit, sum((new_price - cost_price) * new_units) AS new_profit
+FROM moved GROUP BY ALL"""
+
 ORACLES: dict[str, str] = {
     "raw_table_row_counts": RAW_TABLE_ROW_COUNTS_SQL,
     "build_master_dataset": MASTER_DATASET_SQL,
@@ -445,5 +486,8 @@ ORACLES: dict[str, str] = {
     "live_kpis_streaming": LIVE_KPIS_STREAMING_SQL,
     "publish_sales_as_events": PUBLISH_SALES_AS_EVENTS_SQL,
     "late_sales_loads": LATE_SALES_LOADS_SQL,
+    "build_demand_features": DEMAND_FEATURES_SQL,
+    "price_rule_revenue_impact": PRICE_RULE_REVENUE_IMPACT_SQL,
+    "estimate_price_elasticity": PRICE_ELASTICITY_SQL,
 }
 ORACLES = {name: _expand_nan_null(sql) for name, sql in ORACLES.items()}

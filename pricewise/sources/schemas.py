@@ -55,6 +55,8 @@ LIVE_PRICE_LOG = _schema(
     " predicted_demand double, recommended_price double, avg_price_elasticity double,"
     " inventory_risk bigint, timestamp string"
 )
+#: Read only by the price comparison, so not one of the raw tables of the repricing jobs.
+COMPETITOR_PRICES = _schema("product_id bigint, competitor string, observed_at timestamp_ntz, price double")
 
 RAW_TABLES: dict[str, T.StructType] = {
     "product_catalog": PRODUCT_CATALOG,

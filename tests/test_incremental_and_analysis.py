@@ -62,21 +62,6 @@ def test_revenue_maximizing_price_matches_brute_force(spark):
     assert out[2]["optimal_price"] == 9.99 and out[2]["method"] == "single_price"
 
 
-def test_competitor_price_excludes_own_store(spark):
-    sales = spark.createDataFrame(
-        [(1, 1, "2024-01-02", 10.0), (1, 2, "2024-01-03", 12.0), (1, 2, "2024-01-04", 14.0), (1, 3, "2024-01-20", 9.0)],
-        "product_id long, store_id long, date string, current_price double",
-    )
-    comp = {(r["store_id"], str(r["period_start"])): r["competitor_price"] for r in analysis.competitor_prices(sales).collect()}
-    assert comp == {(1, "2024-01-01"): 13.0, (2, "2024-01-01"): 10.0}
-    priced = spark.createDataFrame(
-        [(1, 1, dt.date(2024, 1, 2), 20.0), (1, 2, dt.date(2024, 1, 3), 10.0), (1, 3, dt.date(2024, 1, 20), 9.5)],
-        "product_id long, store_id long, date date, recommended_price double",
-    )
-    adj = {r["store_id"]: (r["adjusted_price"], r["adjustment"]) for r in analysis.adjust_to_competition(priced, analysis.competitor_prices(sales)).collect()}
-    assert adj == {1: (13.65, "lowered"), 2: (10.0, "within_band"), 3: (9.5, "no_competitor")}
-
-
 def test_current_forecast_upsert_is_idempotent(spark, data_dir):
     from pricewise.plans import jobs
 

@@ -85,11 +85,12 @@ def test_whole_units_truncate(spark):
     assert [r["predicted_units"] for r in demand.predict_units(df, Fixed()).collect()] == [12, -3]
 
 
-def test_split_takes_a_fifth_exactly_up_to_copies(features):
+def test_split_takes_exactly_a_fifth(spark, features):
     labelled = demand.labelled(features)
-    n = labelled.count()
-    n_test = demand.with_split(labelled).where("subset = 'test'").count()
-    assert n_test >= -(-n // 5) and n_test - n / 5 <= 0.005 * n / 5
+    assert demand.with_split(labelled).where("subset = 'test'").count() == -(-labelled.count() // 5)
+    for copied in range(5):  # ten rows, six of them copies of one sale
+        rows = spark.createDataFrame([(copied, 1.0)] * 6 + [(i, 1.0) for i in range(5) if i != copied], "sale_id long, x double")
+        assert demand.with_split(rows).groupBy("subset").count().orderBy("subset").collect() == [("test", 2), ("train", 8)]
 
 
 def test_priced_rows_keep_every_row_and_stay_in_factor_range(features):
