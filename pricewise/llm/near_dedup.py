@@ -12,9 +12,11 @@ which only the one with the smallest id goes on.
 - *Verification*: full shingle sets decide every link. Members of a bucket are first compared with
   its hub alone, the member that shares most buckets, and then with a few members close to the hub. This connects
   groups of copies in linear time.
-- *Rest*: let x not be linked to the hub h, but to y. Then x and y have more in common than x and h, so they
-  share shingles outside h, at least as many as x lacks for a link with h. Only buckets that still hold several
-  components look for such pairs, by x's rarest shingles outside h. This finds every link left without pairing a group's members.
+- *Rest*: only hubs whose members still lie in several components look further. Their usual set holds the shingles of more than
+  half of the members, and a member's edits are the shingles in which it differs from that. The shingles that x and y have in common follow from their
+  sizes and the number of edits they share. So either x and y are close enough for a link without shared edits, and then both
+  are linked to the member closest to the usual set; or they share edits, and meet at one of their rarest. This finds
+  every link left without pairing a group's members.
 
 Results are components, so links within one component need not all be tested.
 Shingles are compared as 64-bit hashes.
@@ -131,20 +133,27 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     label = components(links, scratch, "stars")
 
     spokes = spokes.join(label.toDF("id", "label"), "id", "left").withColumn("label", F.coalesce("label", "id"))
-    mixed = spokes.groupBy("hub").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.min("n").alias("least")).where("low != high")
-    smallest = F.greatest("least", F.ceil(F.col("n") * percent / 100))  # set that x can be linked to
-    lacks = F.ceil((F.col("n") + smallest) * percent / (100 + percent)) - F.col("common")
-    rest = scratch.save("rest", spokes.join(mixed, "hub").select("hub", "id", "label", "linked", lacks.alias("lacks")))
-    outside = compared(rest, "hub", "id").select("hub", "id", "label", "linked", "lacks", F.explode(F.array_except("of_b", "of_a")).alias("shingle"))
-    outside = scratch.save("outside", outside)
-    rare = outside.join(outside.groupBy("hub", "shingle").agg(F.count("*").alias("seen")).where("seen > 1"), ["hub", "shingle"], "left")
-    own = Window.partitionBy("hub", "id")
-    rank = F.row_number().over(own.orderBy(F.coalesce("seen", F.lit(1)), "shingle"))
-    sought = rare.where("not linked").withColumns({"rank": rank, "all": F.count("*").over(own)}).where("rank <= all - lacks + 1 and seen > 1 and lacks > 0")
-    other = [F.col("id").alias("other"), F.col("label").alias("other_label")]
-    found = sought.join(outside.select("hub", "shingle", *other), ["hub", "shingle"]).where("label != other_label").select("id", "other")
-    close = rest.where("not linked and lacks <= 0").join(rest.select("hub", *other), "hub").where("label != other_label").select("id", "other")
-    pairs = found.union(close).select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+    mixed = spokes.groupBy("hub").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("members")).where("low != high")
+    rest = scratch.save("rest", spokes.join(mixed, "hub").select("hub", "id", "label", "members"))
+    apart = compared(rest, "hub", "id").select("hub", "id", "label", "members", "n", F.concat(F.array_except("of_a", "of_b"), F.array_except("of_b", "of_a")).alias("differs"))
+    apart = scratch.save("apart", apart)
+    times = apart.select("hub", "members", F.explode("differs").alias("shingle")).groupBy("hub", "shingle").agg(F.count("*").alias("times"), F.max("members").alias("members"))
+    unusual = times.where("2 * times > members").groupBy("hub").agg(F.collect_list("shingle").alias("unusual"))
+    apart = apart.join(unusual, "hub", "left").withColumn("unusual", F.coalesce("unusual", F.array().cast("array<long>")))
+    edited = apart.select("hub", "id", "label", "n", F.concat(F.array_except("differs", "unusual"), F.array_except("unusual", "differs")).alias("edits"))
+    far = (100 + percent) * (F.size("edits") - F.col("n")) + 2 * percent * F.col("n")  # x and y are linked if they share (far(x) + far(y)) / (2 * (100 + percent)) edits
+    edited = edited.select("hub", "id", "label", "edits", far.alias("far"))
+    edited = scratch.save("edited", edited)
+    nearest = edited.groupBy("hub").agg(F.min(F.struct("far", "id", "label")).alias("nearest"))
+    edited = edited.join(nearest, "hub").withColumn("shared", F.greatest(F.lit(1), F.ceil((F.col("far") + F.col("nearest.far")) / (2 * (100 + percent)))))
+    certain = edited.where("far + nearest.far <= 0 and label != nearest.label").select("id", F.col("nearest.id").alias("other"))
+    listed = edited.where("size(edits) >= shared").select("hub", "id", "label", (F.size("edits") - F.col("shared") + 1).alias("first"), F.explode("edits").alias("shingle"))
+    listed = listed.join(listed.groupBy("hub", "shingle").agg(F.count("*").alias("seen")), ["hub", "shingle"])
+    rank = F.row_number().over(Window.partitionBy("hub", "id").orderBy("seen", "shingle"))
+    sought = scratch.save("sought", listed.withColumn("rank", rank).where("rank <= first and seen > 1").select("hub", "shingle", "id", "label"))
+    other = sought.select("hub", "shingle", F.col("id").alias("other"), F.col("label").alias("other_label"))
+    found = sought.join(other, ["hub", "shingle"]).where("id < other and label != other_label").select("id", "other")
+    pairs = found.union(certain).select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
     more = scratch.save("links", compared(pairs, "a", "b").where(linked).select("a", "b"))
     label = components(label.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more), scratch)
 
