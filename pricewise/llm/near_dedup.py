@@ -134,7 +134,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
 
     spokes = spokes.join(label.toDF("id", "label"), "id", "left").withColumn("label", F.coalesce("label", "id"))
     mixed = spokes.groupBy("hub").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("members")).where("low != high")
-    rest = scratch.save("rest", spokes.join(mixed, "hub").select("hub", "id", "label", "members"))
+    rest = spokes.join(mixed, "hub").select("hub", "id", "label", "members")
     apart = compared(rest, "hub", "id").select("hub", "id", "label", "members", "n", F.concat(F.array_except("of_a", "of_b"), F.array_except("of_b", "of_a")).alias("differs"))
     apart = scratch.save("apart", apart)
     times = apart.select("hub", "members", F.explode("differs").alias("shingle")).groupBy("hub", "shingle").agg(F.count("*").alias("times"), F.max("members").alias("members"))
@@ -150,12 +150,13 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     listed = edited.where("size(edits) >= shared").select("hub", "id", "label", (F.size("edits") - F.col("shared") + 1).alias("first"), F.explode("edits").alias("shingle"))
     listed = listed.join(listed.groupBy("hub", "shingle").agg(F.count("*").alias("seen")), ["hub", "shingle"])
     rank = F.row_number().over(Window.partitionBy("hub", "id").orderBy("seen", "shingle"))
-    sought = scratch.save("sought", listed.withColumn("rank", rank).where("rank <= first and seen > 1").select("hub", "shingle", "id", "label"))
+    sought = listed.withColumn("rank", rank).where("rank <= first and seen > 1").select("hub", "shingle", "id", "label")
     other = sought.select("hub", "shingle", F.col("id").alias("other"), F.col("label").alias("other_label"))
     found = sought.join(other, ["hub", "shingle"]).where("id < other and label != other_label").select("id", "other")
     pairs = found.union(certain).select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
     more = scratch.save("links", compared(pairs, "a", "b").where(linked).select("a", "b"))
-    label = components(label.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more), scratch)
+    if not more.isEmpty():
+        label = components(label.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more), scratch)
 
     of_class = classes.join(label.toDF("id", "component"), "id", "left").select(*same, F.coalesce("component", "id").alias("component_id"))
     out = rows.drop("bands").join(of_class, same, "left").withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")))

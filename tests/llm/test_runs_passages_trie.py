@@ -128,7 +128,7 @@ def test_conversation_trie(spark):
     table = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string, path string").repartition(3)
     turns = conversation_trie.conversation_turns(table)
     assert {r["conv_id"]: [tuple(t) for t in r["turns"]] for r in turns.collect()} == {i: t for i, t in conversations.items() if t}
-    empty = spark.createDataFrame([(i, None) for i, t in conversations.items() if not t], turns.schema)
+    empty = spark.createDataFrame([(i, None) for i, t in conversations.items() if not t], "conv_id long, turns array<struct<role: string, text: string>>")
     paths = conversation_trie.conversation_paths(turns.union(empty))
     members, ends = defaultdict(list), defaultdict(list)
     for i, turn in conversations.items():
