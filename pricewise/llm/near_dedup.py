@@ -15,8 +15,8 @@ which only the one with the smallest id goes on.
 - *Rest*: only hubs whose members still lie in several components look further. Their usual set holds the shingles of more than
   half of the members, and a member's edits are the shingles in which it differs from that. The shingles that x and y have in common follow from their
   sizes and the number of edits they share. So either x and y are close enough for a link without shared edits, and then both
-  are linked to the member closest to the usual set; or they share edits, and meet at one of their rarest. This finds
-  every link left without pairing a group's members.
+  are linked to the member closest to the usual set; or they share edits, and meet at one of their rarest. A member
+  unlike the usual set must share shingles beyond it, and only looks among those. This finds every link left.
 
 Results are components, so links within one component need not all be tested.
 Shingles are compared as 64-bit hashes.
@@ -135,24 +135,33 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     spokes = spokes.join(label.toDF("id", "label"), "id", "left").withColumn("label", F.coalesce("label", "id"))
     mixed = spokes.groupBy("hub").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("members")).where("low != high")
     rest = spokes.join(mixed, "hub").select("hub", "id", "label", "members")
-    apart = compared(rest, "hub", "id").select("hub", "id", "label", "members", "n", F.concat(F.array_except("of_a", "of_b"), F.array_except("of_b", "of_a")).alias("differs"))
-    apart = scratch.save("apart", apart)
-    times = apart.select("hub", "members", F.explode("differs").alias("shingle")).groupBy("hub", "shingle").agg(F.count("*").alias("times"), F.max("members").alias("members"))
-    unusual = times.where("2 * times > members").groupBy("hub").agg(F.collect_list("shingle").alias("unusual"))
-    apart = apart.join(unusual, "hub", "left").withColumn("unusual", F.coalesce("unusual", F.array().cast("array<long>")))
-    edited = apart.select("hub", "id", "label", "n", F.concat(F.array_except("differs", "unusual"), F.array_except("unusual", "differs")).alias("edits"))
-    far = (100 + percent) * (F.size("edits") - F.col("n")) + 2 * percent * F.col("n")  # x and y are linked if they share (far(x) + far(y)) / (2 * (100 + percent)) edits
-    edited = edited.select("hub", "id", "label", "edits", far.alias("far"))
-    edited = scratch.save("edited", edited)
+    lacks, adds = F.array_except("of_a", "of_b").alias("lacks"), F.array_except("of_b", "of_a").alias("adds")
+    apart = scratch.save("apart", compared(rest, "hub", "id").select("hub", "id", "label", "members", "n", lacks, adds))
+    times = apart.select("hub", "members", F.explode("lacks").alias("shingle"), F.lit(True).alias("of_hub")).union(apart.select("hub", "members", F.explode("adds"), F.lit(False)))
+    times = times.groupBy("hub", "shingle", "of_hub").agg(F.count("*").alias("times"), F.max("members").alias("members"))
+    lists = [F.collect_list(F.when(F.col("of_hub") == side, F.col("shingle"))).alias(name) for side, name in ((True, "dropped"), (False, "gained"))]
+    apart = apart.join(times.where("2 * times > members").groupBy("hub").agg(*lists), "hub", "left")
+    apart = apart.withColumns({c: F.coalesce(c, F.array().cast("array<long>")) for c in ("dropped", "gained")})
+    edited = apart.select(
+        "hub", "id", "label", "n", F.concat(F.array_except("adds", "gained"), F.array_except("dropped", "lacks")).alias("more"),
+        F.concat(F.array_except("lacks", "dropped"), F.array_except("gained", "adds")).alias("less"),
+    )
+    edits = F.size("more") + F.size("less")
+    far = (100 + percent) * (edits - F.col("n")) + 2 * percent * F.col("n")  # x and y are linked if they share (far(x) + far(y)) / (2 * (100 + percent)) edits
+    edited = scratch.save("edited", edited.withColumn("far", far))
     nearest = edited.groupBy("hub").agg(F.min(F.struct("far", "id", "label")).alias("nearest"))
-    edited = edited.join(nearest, "hub").withColumn("shared", F.greatest(F.lit(1), F.ceil((F.col("far") + F.col("nearest.far")) / (2 * (100 + percent)))))
+    edited = edited.join(nearest, "hub")
     certain = edited.where("far + nearest.far <= 0 and label != nearest.label").select("id", F.col("nearest.id").alias("other"))
-    listed = edited.where("size(edits) >= shared").select("hub", "id", "label", (F.size("edits") - F.col("shared") + 1).alias("first"), F.explode("edits").alias("shingle"))
-    listed = listed.join(listed.groupBy("hub", "shingle").agg(F.count("*").alias("seen")), ["hub", "shingle"])
-    rank = F.row_number().over(Window.partitionBy("hub", "id").orderBy("seen", "shingle"))
-    sought = listed.withColumn("rank", rank).where("rank <= first and seen > 1").select("hub", "shingle", "id", "label")
-    other = sought.select("hub", "shingle", F.col("id").alias("other"), F.col("label").alias("other_label"))
-    found = sought.join(other, ["hub", "shingle"]).where("id < other and label != other_label").select("id", "other")
+    outside = F.size("more") - F.col("n") + F.ceil(F.col("n") * percent / 100)  # of its shingles beyond the usual set, those that any partner must share
+    shared = F.greatest(F.lit(1), F.ceil((F.col("far") + F.col("nearest.far")) / (2 * (100 + percent))))
+    unlike = edited.select("hub", "id", "label", F.lit(0).alias("kind"), (F.size("more") - F.greatest(F.lit(1), outside) + 1).alias("first"), F.explode("more").alias("shingle"))
+    alike = edited.where(outside <= 0).select("hub", "id", "label", F.lit(1), (edits - shared + 1).alias("first"), F.explode(F.concat("more", "less")))
+    listed, at = unlike.union(alike), ["hub", "kind", "shingle"]
+    listed = listed.join(listed.groupBy(*at).agg(F.count("*").alias("seen")), at)
+    rank = F.row_number().over(Window.partitionBy("hub", "kind", "id").orderBy("seen", "shingle"))
+    sought = listed.withColumn("rank", rank).where("rank <= first and seen > 1").select(*at, "id", "label")
+    other = sought.select(*at, F.col("id").alias("other"), F.col("label").alias("other_label"))
+    found = sought.join(other, at).where("id < other and label != other_label").select("id", "other")
     pairs = found.union(certain).select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
     more = scratch.save("links", compared(pairs, "a", "b").where(linked).select("a", "b"))
     if not more.isEmpty():
