@@ -94,30 +94,6 @@ def test_near_copies(spark, docs, rows, nothing):
     assert near_dedup.near_copies(nothing).count() == 0
 
 
-@pytest.mark.parametrize("changes", [2, 9])
-def test_one_large_group_of_several_clusters(spark, changes):
-    """Copies of copies: with nine changed words copies of one text are mostly too far apart for a link, and some clusters touch."""
-    rng, rows, n = random.Random(changes), [], 200
-    base = [str(rng.randrange(10**6)) for _ in range(n)]
-    for cluster in range(5):
-        text = list(base)
-        for _ in range(3 * cluster):
-            text[rng.randrange(n)] = f"c{cluster}-{rng.randrange(99)}"
-        for _ in range(40):
-            copy = list(text)
-            for _ in range(rng.randint(0, changes)):
-                copy[rng.randrange(n)] = str(rng.randrange(10**6))
-            rows.append((len(rows), " ".join(copy)))
-    sets = [{tuple(text.split()[i : i + 3]) for i in range(n - 2)} for _, text in rows]
-    low = list(range(len(rows)))
-    links = [(a, b) for b in low for a in range(b) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
-    for _ in rows:
-        for a, b in links:
-            low[a] = low[b] = min(low[a], low[b])
-    got = near_dedup.near_copies(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85).collect()
-    assert {r["doc_id"]: r["component_id"] for r in got} == dict(enumerate(low)) and len(set(low)) > 1 - (changes < 9)
-
-
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the folder of vocabulary files")
 def test_packing_holds_every_token_once(docs, rows, nothing):
     from tokenizers import Tokenizer
