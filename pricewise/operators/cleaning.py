@@ -89,14 +89,12 @@ def _first_missing(df: DataFrame) -> Column:
     )
 
 
-def quarantine_sales(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw sales into (accepted, rejected).
+def judge_sales(sales: DataFrame) -> DataFrame:
+    """Every raw sales row with ``reason``: why the cleaning drops it, null if it stays.
 
     Within each group of exactly equal rows one copy is kept and every further
     copy is rejected as 'repeat'; a kept copy with a NULL or NaN is rejected as
-    'missing:<first such column>'.  The accepted rows equal ``clean_sales``;
-    rejected rows carry every raw column plus ``reason``.  Accepted plus
-    rejected is the input's row count.
+    'missing:<first such column>'.
 
     Copies are counted by one aggregation over the whole row, and a group's
     n - 1 rejected copies are regenerated from its count, so no group is ever
@@ -109,13 +107,11 @@ def quarantine_sales(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
         *columns,
         F.explode(F.sequence(F.lit(1), F.col("__copies") - 1)).alias("__copy"),
     ).select(*columns, F.lit("repeat").alias("reason"))
-    kept = grouped.drop("__copies").withColumns(
-        {"reason": _first_missing(sales), "__date": parse_sale_date("date")}
-    )
-    accepted = (
-        kept.where(F.col("reason").isNull())
-        .withColumn("date", F.col("__date"))
-        .select(*columns)
-    )
-    missing = kept.where(F.col("reason").isNotNull()).select(*columns, "reason")
-    return accepted, repeats.unionByName(missing)
+    kept = grouped.select(*columns, _first_missing(sales).alias("reason"))
+    return repeats.unionByName(kept)
+
+
+def quarantine_sales(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split judged sales into (accepted, rejected): the rows of ``clean_sales``, and all others as stored with their reason."""
+    accepted = judged.where(F.col("reason").isNull()).withColumn("date", parse_sale_date("date")).drop("reason")
+    return accepted, judged.where(F.col("reason").isNotNull())

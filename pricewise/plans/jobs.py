@@ -19,6 +19,8 @@ from pricewise.operators import analysis, cleaning, competition, demand_history,
 from pricewise.operators import model as demand
 from pricewise.operators.drift import feature_drift
 from pricewise.operators.features import build_features, build_master
+from pricewise.operators.key_repair import repair_catalog_keys
+from pricewise.operators.substitution import substitutes
 from pricewise.plans import batch, incremental, streams
 from pricewise.sources.schemas import COMPETITOR_PRICES, FEATURE_DATASET, LIVE_PRICE_LOG, PRICE_ELASTICITY
 from pricewise.sources.tables import (
@@ -153,7 +155,8 @@ def quarantine_sales_rows(spark: SparkSession, root: str) -> DataFrame:
     """Write accepted rows as the clean sales table and rejected rows, with
     their reason, to the quarantine table; return (sale_id, reason)."""
     ws = workspace_for(spark, root)
-    accepted, rejected = cleaning.quarantine_sales(read_raw(spark, root, "sales_transactions"))
+    write_parquet(cleaning.judge_sales(read_raw(spark, root, "sales_transactions")), ws.table("sales_judged"))
+    accepted, rejected = cleaning.quarantine_sales(read_table(spark, ws.table("sales_judged")))
     write_parquet(accepted, ws.table("sales_clean"))
     write_parquet(rejected, ws.table("sales_quarantine"))
     return read_table(spark, ws.table("sales_quarantine")).select("sale_id", "reason")
@@ -180,6 +183,16 @@ def unmatched_sales_report(spark: SparkSession, root: str) -> DataFrame:
     return joins.unmatched_sales(sales, catalog, elasticity)
 
 
+def repair_sales_catalog_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Write the sales with the catalog's names and departments where only their spelling differs, as a table that the master
+    job can read, and return each row's keys and status."""
+    ws, sales = workspace_for(spark, root), read_raw(spark, root, "sales_transactions")
+    write_parquet(repair_catalog_keys(sales, read_raw(spark, root, "product_catalog")), ws.table("sales_key_status"))
+    judged = read_table(spark, ws.table("sales_key_status"))
+    write_parquet(judged.drop("status"), table_path(ws.table("repaired"), "sales_transactions"))
+    return judged.select("sale_id", "product_id", "store_id", "product_name", "department", "status")
+
+
 def join_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return joins.join_key_conflicts(read_raw(spark, root, "product_catalog"), read_raw(spark, root, "price_elasticity"))
 
@@ -307,6 +320,11 @@ def price_rule_revenue_impact(spark: SparkSession, root: str) -> DataFrame:
     return stock_plan.rule_revenue_impact(read_raw(spark, root, "sales_transactions"), read_raw(spark, root, "price_elasticity"))
 
 
+def substitute_products(spark: SparkSession, root: str) -> DataFrame:
+    """How each product's weekly sales react to its own price and to that of every other product in its department."""
+    return substitutes(read_raw(spark, root, "sales_transactions"))
+
+
 def revenue_maximizing_price(spark: SparkSession, root: str) -> DataFrame:
     return analysis.revenue_maximizing_prices(read_raw(spark, root, "sales_transactions"))
 
@@ -487,6 +505,15 @@ def live_hourly_product_activity(spark: SparkSession, root: str) -> DataFrame:
     return streams.read_hourly_activity(spark, out)
 
 
+def live_price_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Each product's price changes, published from the live price log as a checkpointed stream."""
+    ws = workspace_for(spark, root)
+    out = ws.stream("price_changes")
+    log = streams.read_stream(spark, table_path(root, "live_price_log"), LIVE_PRICE_LOG)
+    streams.run_price_changes(log, out, ws.stream("price_changes_state"), ws.checkpoint("price_changes"))
+    return streams.read_price_changes(spark, out)
+
+
 def live_feature_drift(spark: SparkSession, root: str) -> DataFrame:
     """How far the distribution of each model input in live events lies from that in the training data."""
     return feature_drift(demand.labelled(_features(spark, root)), event_feature_enrichment(spark, root), demand.DEMAND_FEATURES)

@@ -452,7 +452,59 @@ SELECT department, CAST(date_trunc('month', CAST(substr(date, 1, 10) AS DATE)) A
        sum((current_price - cost_price) * units_sold) AS profit, sum((new_price - cost_price) * new_units) AS new_profit
 FROM moved GROUP BY ALL"""
 
+SUBSTITUTE_PRODUCTS_SQL = """
+WITH used AS (
+  SELECT DISTINCT ON (sale_id) sale_id, product_id, department, units_sold, current_price,
+         date_trunc('week', CAST(substr(date, 1, 10) AS DATE)) AS week
+  FROM sales_transactions WHERE date IS NOT NULL AND units_sold IS NOT NULL AND isfinite(current_price) AND current_price > 0),
+weekly AS (
+  SELECT product_id, week, ln(sum(units_sold)) AS u, avg(current_price) AS price, ln(avg(current_price)) AS p
+  FROM used GROUP BY ALL HAVING sum(units_sold) > 0),
+members AS (SELECT DISTINCT product_id, department FROM used WHERE department IS NOT NULL),
+pairs AS (
+  SELECT DISTINCT a.product_id, b.product_id AS other_product_id
+  FROM members a JOIN members b USING (department) WHERE a.product_id <> b.product_id),
+fits AS (
+  SELECT product_id, other_product_id, count(*) AS n_weeks, var_pop(a.p) AS aa, var_pop(b.p) AS bb, covar_pop(a.p, b.p) AS ab,
+         covar_pop(a.u, a.p) AS ua, covar_pop(a.u, b.p) AS ub
+  FROM pairs JOIN weekly a USING (product_id) JOIN weekly b ON b.product_id = other_product_id AND b.week = a.week
+  GROUP BY ALL HAVING count(*) >= 26 AND max(a.price) >= 1.01 * min(a.price) AND max(b.price) >= 1.01 * min(b.price))
+SELECT product_id, other_product_id, n_weeks, round((ua * bb - ub * ab) / (aa * bb - ab * ab), 4) AS own_elasticity,
+       round((ub * aa - ua * ab) / (aa * bb - ab * ab), 4) AS cross_elasticity
+FROM fits WHERE ab * ab <= 0.99 * aa * bb"""
+
+_LIKE_NAME = r"lower(trim(regexp_replace({0}, '[\pZ\x09-\x0D\x{{85}}]+', ' ', 'g')))"
+
+REPAIR_SALES_CATALOG_KEYS_SQL = f"""
+WITH likes AS (
+  SELECT product_id, store_id, {_LIKE_NAME.format("product_name")} AS name_like,
+         first(product_name ORDER BY product_name, department NULLS LAST) AS like_name,
+         first(department ORDER BY product_name, department NULLS LAST) AS like_department
+  FROM product_catalog GROUP BY ALL),
+judged AS (
+  SELECT s.*, l.like_name, l.like_department, CASE
+    WHEN EXISTS (SELECT 1 FROM product_catalog c WHERE c.product_id = s.product_id AND c.store_id = s.store_id
+                 AND c.product_name = s.product_name AND c.department IS NOT DISTINCT FROM s.department) THEN 'matched'
+    WHEN l.like_name IS NOT NULL THEN 'repaired' ELSE 'unmatched' END AS status
+  FROM sales_transactions s
+  LEFT JOIN likes l ON l.product_id = s.product_id AND l.store_id = s.store_id AND l.name_like = {_LIKE_NAME.format("s.product_name")})
+SELECT sale_id, product_id, store_id, CASE status WHEN 'repaired' THEN like_name ELSE product_name END AS product_name,
+       CASE status WHEN 'repaired' THEN like_department ELSE department END AS department, status
+FROM judged"""
+
+LIVE_PRICE_CHANGES_SQL = """
+WITH kept AS (
+  SELECT min(line_no) AS line_no, product_id, timestamp, recommended_price FROM live_price_log
+  WHERE recommended_price IS NOT NULL AND NOT isnan(recommended_price)
+  GROUP BY product_id, product_name, current_price, predicted_demand, recommended_price, avg_price_elasticity, inventory_risk, timestamp),
+moves AS (SELECT *, lag(recommended_price) OVER (PARTITION BY product_id ORDER BY line_no) AS old_price FROM kept)
+SELECT line_no, product_id, timestamp, old_price, recommended_price AS new_price
+FROM moves WHERE old_price IS NULL OR old_price <> recommended_price"""
+
 ORACLES: dict[str, str] = {
+    "substitute_products": SUBSTITUTE_PRODUCTS_SQL,
+    "repair_sales_catalog_keys": REPAIR_SALES_CATALOG_KEYS_SQL,
+    "live_price_changes": LIVE_PRICE_CHANGES_SQL,
     "raw_table_row_counts": RAW_TABLE_ROW_COUNTS_SQL,
     "build_master_dataset": MASTER_DATASET_SQL,
     "build_master_dataset_cleaned": MASTER_DATASET_CLEANED_SQL,
