@@ -229,7 +229,10 @@ def gram_logs(trained: DataFrame, wanted: DataFrame, scratch: Scratch) -> DataFr
             logs = np.log10(np.maximum(np.where(taken == 1, one, 1 - one), 1e-9)).sum(1)
             yield pa.RecordBatch.from_arrays([batch.column("gram"), pa.array(logs)], names=["gram", "log10"])
 
-    return scratch.save("logs", branches.where("counts is null").select("gram", "bits").mapInArrow(finish, "gram long, log10 double"))
+    logs = scratch.save("logs", branches.where("counts is null").select("gram", "bits").mapInArrow(finish, "gram long, log10 double"))
+    scratch.drop("runs")
+    scratch.drop("branches")
+    return logs
 
 
 def text_scores(docs: DataFrame, training: DataFrame, scratch: Scratch) -> DataFrame:
@@ -267,4 +270,8 @@ def text_scores(docs: DataFrame, training: DataFrame, scratch: Scratch) -> DataF
     asked = scratch.save("asked", texts.mapInArrow(ask, "slice long, gram long"))
     logs = gram_logs(grams(training), asked.select("gram").distinct(), scratch)
     answers = asked.join(logs, "gram").select("slice", "gram", "log10")
-    return texts.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(score, f"doc_id {key}, n_bytes long, score double")
+    scores = texts.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(score, f"doc_id {key}, n_bytes long, score double")
+    scores = scratch.save("scores", scores)
+    for name in ("texts", "asked", "logs"):
+        scratch.drop(name)
+    return scores
