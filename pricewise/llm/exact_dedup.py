@@ -28,10 +28,11 @@ def mark_copies(docs: DataFrame, keep_text: bool = True) -> DataFrame:
 
     ``keep_id`` is the largest doc_id among documents of equal text, and ``kept``
     marks the one row that stays; of rows that share even the doc_id, one stays.
-    A null text equals an empty one. With ``keep_text`` false the text column is
+    Columns of ``docs`` with these names are replaced. A null text equals an empty one. With ``keep_text`` false the text column is
     left out, so that it is stored only while it is compared.
     """
     scratch = Scratch(docs.sparkSession)
+    docs = docs.drop("keep_id", "group_size", "kept")
     others = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
     rows = docs.select(
         F.struct(*others).alias("row"), "text", F.monotonically_increasing_id().alias("tag"),

@@ -56,14 +56,14 @@ def leaf_budgets(supply: DataFrame, levels: Sequence[str], weights: Mapping[str,
 
 
 def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[str, Mapping[str, float]], share: float = 1.0, max_epochs: int = 4, seed: int = 0) -> DataFrame:
-    """All rows and columns of ``docs``, with ``copies``: how often the mixture holds the document.
+    """All rows and columns of ``docs``, with ``copies``: how often the mixture holds the document. It replaces a column of that name.
 
     ``levels`` names the tree's levels from the top and gives their columns; a null is a branch of its own. ``share`` is
     the mixture's size as a part of all tokens. The document at which a leaf's budget ends is taken if half of it fits.
     """
     names = [f"level {name}" for name in levels]
     values = [F.coalesce(column.cast("string"), F.lit("(none)")).alias(n) for n, column in zip(names, levels.values())]
-    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), word_count().alias("tokens"), *values)
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.drop("copies").columns)).alias("row"), word_count().alias("tokens"), *values)
     supply = rows.groupBy(*names).agg(F.sum("tokens").alias("tokens"))
     plan = leaf_budgets(supply, names, {f"level {k}": v for k, v in weights.items()}, share, max_epochs)
     plan = plan.select(*names, F.floor(F.col("budget") / F.col("tokens")).alias("epochs"), (F.col("budget") % F.col("tokens")).alias("rest"))

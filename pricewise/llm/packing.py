@@ -10,6 +10,7 @@ side. No rows are shuffled, and only the last sequence needs padding.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -48,9 +49,14 @@ class Vocabulary:
         if order != sorted(order) or len(merges) + 256 > len(ranks):
             raise ValueError("the vocabulary's ids don't follow the order of its merges")
         ranks = {token: i for token, i in ranks.items() if i < 256 + len(merges)}
-        self.encoding = tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.sizes = np.zeros(max(ranks.values()) + 1, np.int64)
-        for token, i in ranks.items():
+        added = json.loads(file).get("added_tokens", [])
+        if any(t.get("lstrip") or t.get("rstrip") or t.get("single_word") or t["content"].split() != [t["content"]] for t in added):
+            raise ValueError("added tokens that hold or take in white space, or match whole words only, are not supported")
+        self.added = {t["content"]: t["id"] for t in added}
+        self.encoding = tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=self.added)
+        tokens = ranks | {token.encode(): i for token, i in self.added.items()}
+        self.sizes = np.zeros(max(tokens.values()) + 1, np.int64)
+        for token, i in tokens.items():
             self.sizes[i] = len(token)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -61,6 +67,9 @@ class Vocabulary:
         opens = np.zeros(len(data) + 1, bool)
         opens[: len(data) - 1] = (data[:-1] == 32) & _SOLID[data[1:]]
         opens[offsets[1:] - 1] = False  # the next byte is another text's
+        for token in self.added:  # white space before an added token is split as if the text ended there
+            for found in re.finditer(re.escape(token.encode()), data):
+                opens[max(found.start() - 1, 0)] = False
         opens[offsets] = True
         starts = np.flatnonzero(opens[:-1])
         ends = np.append(starts[1:], len(data))
@@ -74,10 +83,10 @@ class Vocabulary:
             sizes = ends[joint] - starts[joint]
             stops = np.cumsum(sizes)
             text = data[np.repeat(starts[joint] - stops + sizes, sizes) + np.arange(stops[-1])].tobytes().decode()
-            ids.append(self.encoding.encode_to_numpy(text, disallowed_special=()))
+            ids.append(self.encoding.encode_to_numpy(text, allowed_special="all"))
             counts[order[: len(joint)]] = np.diff(np.searchsorted(np.cumsum(self.sizes[ids[0]]), stops) + 1, prepend=0)
         for i in order[len(joint) :]:
-            ids.append(self.encoding.encode_to_numpy(data[starts[sample[i]] : ends[sample[i]]].tobytes().decode(), disallowed_special=()))
+            ids.append(self.encoding.encode_to_numpy(data[starts[sample[i]] : ends[sample[i]]].tobytes().decode(), allowed_special="all"))
             counts[i] = len(ids[-1])
         at = np.zeros(len(sample), np.int64)
         at[order] = np.cumsum(counts[order]) - counts[order]
