@@ -19,6 +19,15 @@ from pricewise.llm.scratch import Scratch
 MIN_QUALITY = 0.3
 
 
+def _wrapped(docs: DataFrame, *used: str) -> DataFrame:
+    """The columns that a stage reads, and all but the text in a struct, where no name can clash with the stage's own."""
+    return docs.select(*used, F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("document"))
+
+
+def _unwrapped(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    return rows.select(*(F.col("text") if c == "text" else F.col(f"document.`{c}`") for c in docs.columns))
+
+
 def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose quality score is at least ``MIN_QUALITY``; the classifier learns from the folder's labels."""
     model = quality.learn(docs, spark.read.parquet(f"{folder}/labels.parquet"))
@@ -27,7 +36,7 @@ def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each text."""
-    return exact_dedup.mark_copies(docs).where("kept").select(*docs.columns)
+    return _unwrapped(exact_dedup.mark_copies(_wrapped(docs, "doc_id", "text")).where("kept"), docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,7 +46,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents in the target proportions, some of them repeated."""
-    return mixing.repeated(mixing.mix(docs, mix_levels(), MIX_WEIGHTS)).select(*docs.columns)
+    return _unwrapped(mixing.repeated(mixing.mix(_wrapped(docs, "doc_id", "text", "lang", "source"), mix_levels(), MIX_WEIGHTS)), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
