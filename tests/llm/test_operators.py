@@ -94,13 +94,28 @@ def test_near_copies(spark, docs, rows, nothing):
     assert near_dedup.near_copies(nothing).count() == 0
 
 
+def test_stages_pass_on_columns_named_like_their_own(spark, docs, rows):
+    import corpus_pipeline
+
+    named = docs.withColumns({name: F.lit(7) for name in ("kept", "keep_id", "group_size", "copies", "document", "tokens")})
+    unique = corpus_pipeline.drop_exact_copies(spark, named, "")
+    assert unique.columns == named.columns and unique.where("kept = 7 and copies = 7 and document = 7").count() == len({r[1] or "" for r in rows})
+    mixed = corpus_pipeline.mix_sources(spark, named, "")
+    assert mixed.columns == named.columns and mixed.where("copies = 7 and tokens = 7").count() == mixed.count() > 0
+    assert exact_dedup.mark_copies(named).where("kept").count() == len({r[1] or "" for r in rows})
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the folder of vocabulary files")
 def test_packing_holds_every_token_once(docs, rows, nothing):
     from tokenizers import Tokenizer
 
     file = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     tokenizer = Tokenizer.from_file(file)
-    expected = {r[0]: [*tokenizer.encode(r[1] or "", add_special_tokens=False).ids, 0] for r in rows}
+    end = "<|endoftext|>"
+    odd = [f"a  {end} b", f"{end}{end}  c", f"two  {end}", f"no end <|endof text|> {end}"]
+    odd = [(1000 + i, text, "en", "s", "r", 0) for i, text in enumerate(odd)]
+    docs = docs.union(docs.sparkSession.createDataFrame(odd, SCHEMA))
+    expected = {r[0]: [*tokenizer.encode(r[1] or "", add_special_tokens=False).ids, 0] for r in [*rows, *odd]}
     pieces = packing.pack(docs, file, 128).orderBy("sequence_id", "offset").collect()
     assert [p["sequence_id"] * 128 + p["offset"] for p in pieces] == np.cumsum([0, *(p["size"] for p in pieces)])[:-1].tolist()
     got = defaultdict(list)
