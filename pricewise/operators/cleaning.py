@@ -111,7 +111,12 @@ def judge_sales(sales: DataFrame) -> DataFrame:
     return repeats.unionByName(kept)
 
 
-def quarantine_sales(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_judged(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split judged sales into (accepted, rejected): the rows of ``clean_sales``, and all others as stored with their reason."""
     accepted = judged.where(F.col("reason").isNull()).withColumn("date", parse_sale_date("date")).drop("reason")
     return accepted, judged.where(F.col("reason").isNotNull())
+
+
+def quarantine_sales(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Judge raw sales and split them into (accepted, rejected); together they have as many rows as the input."""
+    return split_judged(judge_sales(sales))

@@ -156,7 +156,7 @@ def quarantine_sales_rows(spark: SparkSession, root: str) -> DataFrame:
     their reason, to the quarantine table; return (sale_id, reason)."""
     ws = workspace_for(spark, root)
     write_parquet(cleaning.judge_sales(read_raw(spark, root, "sales_transactions")), ws.table("sales_judged"))
-    accepted, rejected = cleaning.quarantine_sales(read_table(spark, ws.table("sales_judged")))
+    accepted, rejected = cleaning.split_judged(read_table(spark, ws.table("sales_judged")))
     write_parquet(accepted, ws.table("sales_clean"))
     write_parquet(rejected, ws.table("sales_quarantine"))
     return read_table(spark, ws.table("sales_quarantine")).select("sale_id", "reason")
