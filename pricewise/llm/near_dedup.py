@@ -12,9 +12,10 @@ which only the one with the smallest id goes on.
 - *Verification*: full shingle sets decide every link. Members of a bucket are first compared with
   its hub alone, the member that shares most buckets, and then with a few members close to the hub. This connects
   groups of copies in linear time.
-- *Rest*: let x not be linked to the hub h, but to y. Then x and y have more in common than x and h, so they
-  share shingles outside h, at least as many as x lacks for a link with h. Only buckets that still hold several
-  components look for such pairs, by x's rarest shingles outside h. This finds every link left without pairing a group's members.
+- *Rest*: let x lie outside the component of its hub h, and be linked to y. Then x and y have more in common than x and h,
+  unless y is smaller than h. What they share within h is at most what either shares with h, so the sizes tell how many
+  shingles outside h they must share. Only buckets that still hold several components look for such pairs, by x's rarest
+  shingles outside h, or by size alone where no shingle outside h is needed. This finds every link between components.
 
 Results are components, so links within one component need not all be tested.
 Shingles are compared as 64-bit hashes.
@@ -116,6 +117,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     wanted = docs.sparkSession.sparkContext.broadcast(wanted)
     sets = docs.where("doc_id is not null").select("doc_id", "text", slot("doc_id")).mapInArrow(sets_of, f"id {key}, shingles array<long>")
     sets = scratch.save("sets", sets.dropDuplicates(["id"]))
+    scratch.drop("buckets")
 
     def compared(pairs: DataFrame, a: str, b: str) -> DataFrame:
         sized = pairs.join(sets.toDF(a, "of_a"), a).join(sets.toDF(b, "of_b"), b)
@@ -131,22 +133,26 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     label = components(links, scratch, "stars")
 
     spokes = spokes.join(label.toDF("id", "label"), "id", "left").withColumn("label", F.coalesce("label", "id"))
-    mixed = spokes.groupBy("hub").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.min("n").alias("least")).where("low != high")
+    of_hub = F.max(F.when(F.col("id") == F.col("hub"), F.struct("label", "n"))).alias("of_hub")
+    mixed = spokes.groupBy("hub").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.min("n").alias("least"), of_hub).where("low != high")
     smallest = F.greatest("least", F.ceil(F.col("n") * percent / 100))  # set that x can be linked to
     lacks = F.ceil((F.col("n") + smallest) * percent / (100 + percent)) - F.col("common")
-    rest = scratch.save("rest", spokes.join(mixed, "hub").select("hub", "id", "label", "linked", lacks.alias("lacks")))
-    outside = compared(rest, "hub", "id").select("hub", "id", "label", "linked", "lacks", F.explode(F.array_except("of_b", "of_a")).alias("shingle"))
+    seeks, small = F.col("label") != F.col("of_hub.label"), F.col("n") < F.col("of_hub.n")
+    rest = scratch.save("rest", spokes.join(mixed, "hub").select("hub", "id", "n", "common", "label", seeks.alias("seeks"), small.alias("small"), lacks.alias("lacks")))
+    outside = compared(rest, "hub", "id").select("hub", "id", "n", "common", "label", "seeks", "lacks", F.explode(F.array_except("of_b", "of_a")).alias("shingle"))
     outside = scratch.save("outside", outside)
     rare = outside.join(outside.groupBy("hub", "shingle").agg(F.count("*").alias("seen")).where("seen > 1"), ["hub", "shingle"], "left")
-    own = Window.partitionBy("hub", "id")
-    rank = F.row_number().over(own.orderBy(F.coalesce("seen", F.lit(1)), "shingle"))
-    sought = rare.where("not linked").withColumns({"rank": rank, "all": F.count("*").over(own)}).where("rank <= all - lacks + 1 and seen > 1 and lacks > 0")
-    other = [F.col("id").alias("other"), F.col("label").alias("other_label")]
-    found = sought.join(outside.select("hub", "shingle", *other), ["hub", "shingle"]).where("label != other_label").select("id", "other")
-    close = rest.where("not linked and lacks <= 0").join(rest.select("hub", *other), "hub").where("label != other_label").select("id", "other")
-    pairs = found.union(close).select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+    rank = F.row_number().over(Window.partitionBy("hub", "id").orderBy(F.desc(F.coalesce("seen", F.lit(1))), "shingle"))  # how many shingles are as common or more so
+    sought = rare.where("seeks").withColumn("rank", rank).where("rank >= lacks and seen > 1")
+    other = [F.col(c).alias(f"other_{c}") for c in ("id", "n", "common", "label")]
+    can_link = lambda outside: F.expr(f"label != other_label and ({outside} + least(common, other_common)) * {100 + percent} >= (n + other_n) * {percent}")
+    found = sought.join(outside.select("hub", "shingle", *other), ["hub", "shingle"]).where(can_link("rank"))
+    close = rest.where("seeks and lacks <= 0").join(rest.where("small").select("hub", *other), "hub").where(can_link("0"))
+    pairs = found.select("id", "other_id").union(close.select("id", "other_id")).select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
     more = scratch.save("links", compared(pairs, "a", "b").where(linked).select("a", "b"))
     label = components(label.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more), scratch)
+    for name in ("sets", "spokes", "compared", "second", "rest", "outside", "links"):
+        scratch.drop(name)
 
     of_class = classes.join(label.toDF("id", "component"), "id", "left").select(*same, F.coalesce("component", "id").alias("component_id"))
     out = rows.drop("bands").join(of_class, same, "left").withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")))

@@ -77,6 +77,8 @@ def test_near_copies(spark, docs, rows, nothing):
         words = list(base)
         for _ in range(rng.randint(0, 12)):
             words[rng.randrange(len(words))] = _text(rng, 1) + str(rng.randrange(99))
+        if i % 4 == 0:  # smaller sets, which lie within others
+            words = words[rng.randint(0, 15) : len(words) - rng.randint(0, 15)]
         group.append((1000 + i, " ".join(words), "en", "s", "r", 0))
     everything = rows + group
     sets = {r[0]: shingles(r[1]) for r in everything}
