@@ -38,6 +38,7 @@ def mark_copies(docs: DataFrame, keep_text: bool = True) -> DataFrame:
         F.struct(*others).alias("row"), "text", F.monotonically_increasing_id().alias("tag"),
         F.lit(0).cast("long").alias("group"), F.coalesce(F.octet_length("text"), F.lit(0)).alias("n_bytes"),
     )
+    rows = scratch.save("tagged", rows)  # a shuffled input could be tagged differently when it is computed again
     done, start, width, level = [], 0, FIRST_BYTES, 0
     while True:
         run = F.substring(F.coalesce("text", F.lit("")).cast("binary"), start + 1, width)
@@ -56,6 +57,8 @@ def mark_copies(docs: DataFrame, keep_text: bool = True) -> DataFrame:
             F.coalesce("size", F.lit(1)).alias("size"),
         )
         saved = scratch.save(f"level={level}", split)
+        if not level:
+            scratch.drop("tagged")
         shared = (F.col("size") > 1) & (F.col("n_bytes") > end)
         done.append(saved.where(~shared))
         rows = saved.where(shared)
