@@ -26,7 +26,7 @@ def components(links: DataFrame, scratch: Scratch, name: str = "components") ->
         both = stars.union(stars.select("component", "id").toDF("id", "component"))
         least = both.groupBy("id").agg(F.min("component").alias("least")).select("id", F.least("id", "least").alias("least"))
         large = both.join(least, "id").where("component > id").select(F.col("component").alias("id"), F.col("least").alias("component"))
-        large = large.union(least.where("id != least")).distinct()
+        large = large.union(least.where("id != least"))
         lowest = large.groupBy("id").agg(F.min("component").alias("least"))
         small = large.join(lowest, "id").where("component != least").select(F.col("component").alias("id"), F.col("least").alias("component"))
         step += 1
