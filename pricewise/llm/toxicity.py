@@ -15,7 +15,10 @@
    document's score.
 
 Tokens are word stems, the first six bytes of a word, so that inflected forms share
-their evidence. They are hashed into 2**20 slots, which fixes the model's size.
+their evidence. Runs of over 24 bytes without a space, as in languages that don't put
+any, are read whole instead: they give a piece of six bytes every three bytes, so that a
+term is met wherever it stands among three-byte characters. Tokens are hashed into 2**20
+slots, which fixes the model's size.
 A null or empty text has no passages and gets the score of no evidence.
 """
 
@@ -34,7 +37,9 @@ from pricewise.llm import textbytes
 from pricewise.llm.labelled import bounded_sample
 
 SLOT_BITS = 20
-STEM_BYTES = 6
+PIECE_BYTES = 6
+PIECE_STEP = 3
+LONGEST_WORD = 24  # bytes; longer runs are cut into pieces
 PASSAGE = "struct<first_word:int,words:int,score:double,chance:double>"
 
 
@@ -66,9 +71,20 @@ def surprise(rate: float, location: float, score, n_words):
     return np.where(np.asarray(score) > 0, np.maximum(rate * (score - location) - np.log(np.maximum(n_words, 1)), -5), -5)
 
 
-def token_slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    hashes, first = textbytes.words(texts, STEM_BYTES)
-    return (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64), first
+def token_slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Slots of all tokens, the index of each text's first token (with the total at the end), and each token's word within its text."""
+    data, offsets = textbytes.flat(texts)
+    data = textbytes.lower(data)
+    starts, ends, first = textbytes.word_spans(data, offsets)
+    sizes = ends - starts
+    long = sizes > LONGEST_WORD
+    pieces = np.where(long, -(-(sizes - PIECE_BYTES) // PIECE_STEP) + 1, 1)
+    edges = np.concatenate([[0], np.cumsum(pieces)])
+    word = np.repeat(np.arange(len(starts)), pieces)
+    at = starts[word] + (np.arange(edges[-1]) - edges[word]) * PIECE_STEP
+    hashes = textbytes.span_hashes(textbytes.prefix_sums(data), at, np.minimum(at + PIECE_BYTES, ends[word]))
+    in_text = word - np.repeat(first[:-1], np.diff(edges[first]))
+    return (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64), edges[first], in_text
 
 
 def best_scores(scores: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -136,7 +152,7 @@ def learn(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_labelled
         seen = np.zeros((4, 1 << SLOT_BITS), np.int32)  # texts, clean texts, toxic texts with the slot; the last row for totals
         for batch in batches:
             for part in textbytes.slices(batch):
-                slots, first = token_slots(part.column("text"))
+                slots, first, _ = token_slots(part.column("text"))
                 text = np.repeat(np.arange(part.num_rows), np.diff(first))
                 pairs = np.unique(text << SLOT_BITS | slots)
                 group = pc.fill_null(part.column("label"), -1).to_numpy(zero_copy_only=False)
@@ -167,7 +183,7 @@ def learn(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_labelled
     def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in textbytes.slices(batch):
-                slots, first = token_slots(part.column("text"))
+                slots, first, _ = token_slots(part.column("text"))
                 yield pa.RecordBatch.from_arrays([pa.array(best_scores(weights[slots], first)), pa.array(np.diff(first)), part.column("label")], names=["best", "words", "label"])
 
     fit = texts.where("label is not null").mapInArrow(best, "best double, words long, label int").toPandas()
@@ -201,7 +217,7 @@ def toxic_passages(docs: DataFrame, model: ToxicityModel, max_chance: float = 0.
         model = shared.value
         for batch in batches:
             for part in textbytes.slices(batch):
-                slots, first = token_slots(part.column("text"))
+                slots, first, word = token_slots(part.column("text"))
                 scores, words = model.weights[slots], np.diff(first)
                 best = best_scores(scores, first)
                 surprise = model.surprise(best, words)
@@ -210,7 +226,8 @@ def toxic_passages(docs: DataFrame, model: ToxicityModel, max_chance: float = 0.
                     for start, end, total in maximal_segments(scores[first[i] : first[i + 1]]):
                         chance = float(np.exp(-model.surprise(total, words[i])))
                         if chance < max_chance:
-                            found[i].append({"first_word": start, "words": end - start, "score": float(total), "chance": chance})
+                            low, high = int(word[first[i] + start]), int(word[first[i] + end - 1])
+                            found[i].append({"first_word": low, "words": high - low + 1, "score": float(total), "chance": chance})
                 passage = pa.struct([("first_word", pa.int32()), ("words", pa.int32()), ("score", pa.float64()), ("chance", pa.float64())])
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(model.probability(best, words)), pa.array(found, pa.list_(passage))], names=["doc_id", "score", "passages"])
 

@@ -200,6 +200,23 @@ def test_toxic_passages_are_found_on_held_out_texts(spark, nothing):
     assert toxicity.toxic_passages(nothing, toxicity.learn(nothing, labels, "label")).count() == 0
 
 
+def test_toxic_terms_are_found_in_texts_without_spaces(spark):
+    rng = random.Random(11)
+    plain, toxic = [chr(0x4E00 + i) for i in range(60)], ["\u6bd2\u8a00", "\u6076\u8bed", "\u8fb1\u9a82"]  # made up for the test
+    texts = []
+    for i in range(400):
+        parts = [rng.choice(plain) for _ in range(rng.randint(40, 80))]
+        if i % 2:
+            for _ in range(6):
+                parts.insert(20 + rng.randrange(6), rng.choice(toxic))
+        texts.append((i, "".join(parts), i % 2))
+    docs = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    model = toxicity.learn(docs, docs.where("doc_id < 300").select("doc_id", "toxic"))
+    scores = toxicity.toxic_passages(docs.where("doc_id >= 300"), model).collect()
+    assert all((r["score"] >= 0.5) == bool(r["doc_id"] % 2) for r in scores)
+    assert all(p["first_word"] == 0 and p["words"] == 1 for r in scores for p in r["passages"])
+
+
 def test_maximal_segments():
     segments = toxicity.maximal_segments(np.array([4, -5, 3, -3, 1, 2, -2, 2, -2, 1, 5.0]))
     assert segments == [(0, 1, 4.0), (2, 3, 3.0), (4, 11, 7.0)]
