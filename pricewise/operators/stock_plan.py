@@ -38,7 +38,8 @@ def _week_value(mean: float, price: float, later: np.ndarray) -> np.ndarray:
         return later.copy()
     chance = np.exp(units * np.log(mean) - mean - np.concatenate([[0.0], np.cumsum(np.log(units[1:]))]))
     sold = np.concatenate([[0.0], np.cumsum(np.maximum(1 - np.cumsum(chance), 0))[:-1]])
-    reach = int(np.flatnonzero(chance > 1e-300)[-1]) + 1 if chance.any() else 1
+    likely = np.flatnonzero(chance > 1e-300)  # none if demand is far beyond every stock
+    reach = int(likely[-1]) + 1 if len(likely) else 1
     return price * sold + np.convolve(chance[:reach], later)[: len(later)]
 
 

@@ -50,6 +50,9 @@ def test_plan_equals_exhaustive_search():
 def test_large_demand_sells_everything():
     plan, best, _ = stock_plan.best_plan(300, [5000.0], [9.0, 10.0, 11.0, 11.5], [1.0] * 4)
     assert best == pytest.approx(300 * 11.5) and plan[0][300] == 11.5
+    for mean in (690.0, 720.0, 745.0, 800.0):  # the chance of selling less than the stock ends up around the smallest number above 0
+        plan, best, fixed = stock_plan.best_plan(1, [mean, 1.0], [9.0, 10.0, 11.0, 11.5], [1.0] * 4)
+        assert best == pytest.approx(11.5) and fixed == pytest.approx(10.0) and plan[0][1] == 11.5
 
 
 def test_plan_is_written_for_every_week_and_stock(spark, data_dir):
