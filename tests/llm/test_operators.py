@@ -243,6 +243,18 @@ def test_mixture_meets_its_weights(spark, nothing):
     assert mixing.mix(nothing, {"lang": F.col("lang")}, weights).count() == 0
 
 
+def test_mixture_counts_words_once(spark, capsys):
+    docs = spark.range(40).selectExpr("id as doc_id", "'a b' as text", "'x' as lang")
+    mixing.mix(docs.repartition(2), {"lang": F.col("lang")}, {}).select("doc_id", "copies").explain()
+    assert capsys.readouterr().out.count("regexp_extract_all(") == 1  # only for the documents at which a budget ends
+
+
+def test_vocabulary_is_built_once_in_a_process():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), encoding="utf-8") as f:
+        text = f.read()
+    assert packing._vocabulary(text) is packing._vocabulary(text[:9] + text[9:])
+
+
 def test_a_large_source_gets_no_more_than_others(spark):
     rows = [(i, "word " * 9, "en" if i % 2 else "es", "large" if i % 10 < 6 else f"s{i % 10}") for i in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
