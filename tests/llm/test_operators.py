@@ -243,6 +243,13 @@ def test_mixture_meets_its_weights(spark, nothing):
     assert mixing.mix(nothing, {"lang": F.col("lang")}, weights).count() == 0
 
 
+def test_likelihood_saves_the_texts_once(spark, tmp_path, monkeypatch):
+    spark.range(9).selectExpr("id as doc_id", "concat('text ', id) as text").write.parquet(f"{tmp_path}/documents.parquet")
+    saved, save = [], Scratch.save
+    monkeypatch.setattr(Scratch, "save", lambda self, name, rows: saved.extend(c for c in rows.columns if c == "text") or save(self, name, rows))
+    assert queries.text_likelihood(spark, str(tmp_path)).count() == 9 and saved == ["text"]
+
+
 def test_mixture_counts_words_once(spark, capsys):
     docs = spark.range(40).selectExpr("id as doc_id", "'a b' as text", "'x' as lang")
     mixing.mix(docs.repartition(2), {"lang": F.col("lang")}, {}).select("doc_id", "copies").explain()
