@@ -8,6 +8,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -149,6 +150,25 @@ def test_repeated_passages(docs, rows, nothing, monkeypatch, largest):
     assert repeats.remove_repeats(nothing).count() == 0
 
 
+def test_only_segments_alike_around_their_anchor_are_ordered(monkeypatch):
+    rng, ordered, order = np.random.default_rng(5), [], repeats.suffix_order
+    monkeypatch.setattr(repeats, "suffix_order", lambda text: ordered.append(text) or order(text))
+    anchor = rng.bytes(repeats.ANCHOR)
+    code = int(textbytes.span_hashes(textbytes.prefix_sums(np.frombuffer(anchor, np.uint8)), np.array([0]), np.array([len(anchor)])).view(np.int64)[0])
+
+    def runs(segments):
+        found = repeats.repeated_runs(pd.DataFrame({"doc_id": range(len(segments)), "start": 7, "windows": [len(x) - 99 for x in segments], "anchor": code, "segment": segments}), 100)
+        return found[["doc_id", "start", "windows"]].to_numpy().tolist()
+
+    apart = [rng.bytes(50) + anchor + rng.bytes(50) for _ in range(5)]
+    assert runs(apart) == [] and ordered == []
+    for ahead in range(77):  # one window in common, with its anchor at every place
+        left, right = rng.bytes(ahead), rng.bytes(76 - ahead)
+        pair = [left + anchor + right + b"x", b"yz" + left + anchor + right]
+        assert runs([*apart, *pair]) == [[6, 9, 1]]
+        assert ordered.pop() == b"".join(x + b"\0" for x in pair)
+
+
 def test_text_scores(docs, rows, nothing):
     trained = byte_model.grams(docs)
     every = trained.select(F.explode(F.expr("transform(sequence(0, 255), b -> shiftleft(shiftright(gram, 8), 8) + b)")).alias("gram")).distinct()
